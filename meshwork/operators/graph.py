@@ -101,43 +101,64 @@ def _one_sided_hot(counts: DataFrame, key: str, count_col: str, rows_per_task: i
     return skew.hot_keys_one_sided(counts, key, count_col, rows_per_task, max_hot_keys)
 
 
+def propagation_arcs(arcs: DataFrame, stager: Stager, rows_per_task: int = skew.ROWS_PER_TASK,
+                     max_hot_keys: int = skew.MAX_HOT_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Loop-invariant part of propagation: distinct non-loop arcs (staged) and the hub-source table.
+
+    Repeated arcs and self-loops cannot lower a minimum, so they are dropped once here.
+    """
+    clean = arcs.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
+    arcs_t = stager.stage(clean, "arcs", pinned=True)
+    out_deg = arcs_t.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    hot = stager.stage(_one_sided_hot(out_deg, "src", "n", rows_per_task, max_hot_keys), "hubs", pinned=True)
+    return arcs_t, skew.nonempty_or_none(hot)
+
+
+def propagation_round(arcs_t: DataFrame, hot: DataFrame | None, labels: DataFrame) -> DataFrame:
+    """One synchronous round over ``(id, component, active)`` labels.
+
+    Only active vertices (changed in the previous round) send; the result flags the vertices
+    whose label fell in this round as the next senders.
+    """
+    senders = labels.filter("active").select(F.col("id").alias("src"), "component")
+    msgs = (skew.grid_join(arcs_t, senders, "src", hot, "inner",
+                           left_spread=["dst"], right_spread=["component"])
+            .groupBy("dst").agg(F.min("component").alias("_m")))
+    return (labels.join(msgs, labels["id"] == msgs["dst"], "left")
+            .select("id",
+                    F.least("component", F.coalesce("_m", "component")).alias("component"),
+                    F.coalesce(F.col("_m") < F.col("component"), F.lit(False)).alias("active")))
+
+
+def initial_round_labels(vertices: DataFrame) -> DataFrame:
+    """Round-0 labels: every vertex holds its own id and sends in round 1."""
+    return init_labels(vertices).withColumn("active", F.lit(True))
+
+
 def propagate_labels(arcs: DataFrame, vertices: DataFrame, rounds: int | None = 5, *,
                      rows_per_task: int = skew.ROWS_PER_TASK, max_hot_keys: int = skew.MAX_HOT_KEYS,
-                     history: list | None = None, initial: DataFrame | None = None) -> DataFrame:
+                     history: list | None = None, stage_dir: str | None = None) -> DataFrame:
     """Synchronous min-label propagation along directed arcs (E2).
 
-    Every vertex starts with its own id (or the label in ``initial``); in each round it takes
-    the least of its label and the labels of vertices with an arc to it. ``rounds=None`` runs
-    to the fixed point. Only vertices whose label changed in the previous round send, which
-    gives the same labels as every vertex sending every round. ``history``, if given, receives
-    ``(round, changed)`` for each round run, including the final round with no change when the
-    fixed point is reached.
-
-    Arcs are deduplicated once (repeats and self-loops cannot lower a minimum) and staged; the
-    hub sources are split across tasks for the whole loop.
+    Every vertex starts with its own id; in each round it takes the least of its label and the
+    labels of vertices with an arc to it. ``rounds=None`` runs to the fixed point. Only
+    vertices whose label changed in the previous round send, which gives the same labels as
+    every vertex sending every round, and the loop stops early once nothing changes.
+    ``history``, if given, receives ``(round, changed)`` for each round run, including the
+    final round with no change when the fixed point is reached. Round tables go under
+    ``stage_dir`` (default: the shared working folder).
     """
     spark = arcs.sparkSession
     checkpoint_root(spark)
-    stager = Stager(spark, "propagate", keep=3)
-    clean = arcs.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
-    arcs_t = stager.stage(clean, "arcs", pinned=True)
-    out_deg = arcs_t.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    hot = _one_sided_hot(out_deg, "src", "n", rows_per_task, max_hot_keys)
-    start = initial if initial is not None else init_labels(vertices)
-    labels = stager.stage(start.select("id", "component", F.lit(True).alias("active")), "labels-0")
+    stager = Stager(spark, "propagate", keep=3, base=stage_dir)
+    arcs_t, hot = propagation_arcs(arcs, stager, rows_per_task, max_hot_keys)
+    labels = stager.stage(initial_round_labels(vertices), "labels-0")
     r = 0
     while rounds is None or r < rounds:
         r += 1
-        senders = labels.filter("active").select(F.col("id").alias("src"), "component")
-        msgs = (skew.grid_join(arcs_t, senders, "src", hot, "inner",
-                               left_spread=["dst"], right_spread=["component"])
-                .groupBy("dst").agg(F.min("component").alias("_m")))
-        nxt = (labels.join(msgs, labels["id"] == msgs["dst"], "left")
-               .select("id",
-                       F.least("component", F.coalesce("_m", "component")).alias("component"),
-                       F.coalesce(F.col("_m") < F.col("component"), F.lit(False)).alias("active")))
-        labels = stager.stage(nxt, f"labels-{r}")
-        changed = labels.filter("active").count()
+        labels, m = stager.stage_observed(propagation_round(arcs_t, hot, labels), f"labels-{r}",
+                                          changed=F.count_if("active"))
+        changed = int(m["changed"] or 0)
         if history is not None:
             history.append((r, changed))
         if changed == 0:
@@ -161,9 +182,13 @@ def propagate_over_groups(memberships: DataFrame, vertices: DataFrame, rounds: i
     mem = stager.stage(memberships.select("group", "member").distinct(), "members", pinned=True)
     by_member = mem.groupBy("member").agg(F.count(F.lit(1)).alias("n"))
     by_group = mem.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
-    hot_member = _one_sided_hot(by_member, "member", "n", rows_per_task, max_hot_keys)
-    hot_group = _one_sided_hot(by_group, "group", "n", rows_per_task, max_hot_keys)
-    labels = stager.stage(init_labels(vertices).withColumn("active", F.lit(True)), "labels-0")
+    hot_member = stager.stage(_one_sided_hot(by_member, "member", "n", rows_per_task, max_hot_keys),
+                              "member-hubs", pinned=True)
+    hot_member = skew.nonempty_or_none(hot_member)
+    hot_group = stager.stage(_one_sided_hot(by_group, "group", "n", rows_per_task, max_hot_keys),
+                             "group-hubs", pinned=True)
+    hot_group = skew.nonempty_or_none(hot_group)
+    labels = stager.stage(initial_round_labels(vertices), "labels-0")
     for r in range(1, rounds + 1):
         senders = labels.filter("active").select(F.col("id").alias("member"), "component")
         group_min = (skew.grid_join(mem, senders, "member", hot_member, "inner",
@@ -176,8 +201,8 @@ def propagate_over_groups(memberships: DataFrame, vertices: DataFrame, rounds: i
                .select("id",
                        F.least("component", F.coalesce("_m", "component")).alias("component"),
                        F.coalesce(F.col("_m") < F.col("component"), F.lit(False)).alias("active")))
-        labels = stager.stage(nxt, f"labels-{r}")
-        if labels.filter("active").isEmpty():
+        labels, m = stager.stage_observed(nxt, f"labels-{r}", changed=F.count_if("active"))
+        if not m["changed"]:
             break
     return labels.select("id", "component")
 
@@ -204,7 +229,7 @@ def _star_stats(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100, *,
                          rows_per_task: int = skew.ROWS_PER_TASK, max_hot_keys: int = skew.MAX_HOT_KEYS,
-                         rounds_run: list | None = None) -> DataFrame:
+                         rounds_run: list | None = None, stage_dir: str | None = None) -> DataFrame:
     """Label every vertex with the smallest id of its connected component (E3).
 
     ``edges`` is ``(src, dst)`` in any direction (repeats and self-loops allowed); ``vertices``
@@ -214,11 +239,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     its neighborhood) then small-star (link a vertex and its smaller neighbors to the least of
     them). The fixed point is a forest of stars, each centred on its component's smallest id;
     it is detected exactly from per-vertex neighbor counts. Raises ``NotConvergedError`` if
-    ``max_rounds`` is reached first.
+    ``max_rounds`` is reached first. Round tables go under ``stage_dir`` (default: the shared
+    working folder).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    stager = Stager(spark, "components", keep=3)
+    stager = Stager(spark, "components", keep=3, base=stage_dir)
     e = stager.stage(undirected_edges(edges).select(F.col("v").alias("a"), F.col("u").alias("b")), "e-0")
     converged = False
     for r in range(1, max_rounds + 1):
@@ -231,8 +257,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
                 rounds_run.append(r - 1)
             break
         # large-star: every edge (a, b) becomes (a, m(b)), m(b) the least neighbor of b or b itself
-        hot_b = _one_sided_hot(st.select(F.col("x").alias("b"), "n_large"), "b", "n_large",
-                               rows_per_task, max_hot_keys)
+        hot_b = skew.nonempty_or_none(_one_sided_hot(st.select(F.col("x").alias("b"), "n_large"), "b", "n_large",
+                                                     rows_per_task, max_hot_keys))
         mins = st.filter(F.col("m").isNotNull()).select(F.col("x").alias("b"), F.col("m"))
         large = (skew.grid_join(e, mins, "b", hot_b, "left", left_spread=["a"], right_spread=["m"])
                  .select("a", F.coalesce("m", "b").alias("b")).distinct())
@@ -241,7 +267,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         # small-star: a vertex and its smaller neighbors all link to the least of them
         st2 = (e.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
                .persist(StorageLevel.MEMORY_AND_DISK))
-        hot_a = _one_sided_hot(st2, "a", "n", rows_per_task, max_hot_keys)
+        hot_a = skew.nonempty_or_none(_one_sided_hot(st2, "a", "n", rows_per_task, max_hot_keys))
         spokes = (skew.grid_join(e, st2.select("a", "m"), "a", hot_a, "inner",
                                  left_spread=["b"], right_spread=["m"])
                   .filter(F.col("b") != F.col("m"))

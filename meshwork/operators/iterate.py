@@ -9,7 +9,9 @@ size estimate. A stager deletes only the round tables it wrote itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from meshwork.session import remove_own_path, work_path
 
@@ -17,9 +19,9 @@ from meshwork.session import remove_own_path, work_path
 class Stager:
     """Writes successive round tables of one loop and keeps only the latest ``keep`` of them."""
 
-    def __init__(self, spark: SparkSession, name: str, keep: int = 2):
+    def __init__(self, spark: SparkSession, name: str, keep: int = 2, base: str | None = None):
         self.spark = spark
-        self.base = work_path(spark, name)
+        self.base = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}" if base else work_path(spark, name)
         self.keep = keep
         self._written: list[str] = []
 
@@ -36,3 +38,12 @@ class Stager:
         while len(self._written) > self.keep:
             remove_own_path(self.spark, self._written.pop(0))
         return self.spark.read.parquet(path)
+
+    def stage_observed(self, df: DataFrame, tag: str, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Stage ``df`` and return it with aggregate ``metrics`` gathered during the same write.
+
+        Saves a second pass (and job) for loop-control numbers such as "how many changed".
+        """
+        obs = Observation(f"{tag}-{uuid.uuid4().hex[:8]}")
+        staged = self.stage(df.observe(obs, *[c.alias(k) for k, c in metrics.items()]), tag)
+        return staged, dict(obs.get)

@@ -63,7 +63,7 @@ def hot_keys_two_sided(left_counts: DataFrame, right_counts: DataFrame, key: str
             .select(key, _P, _Q))
 
 
-def grid_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, how: str = "inner",
+def grid_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | None, how: str = "inner",
               left_spread: list[str] | None = None, right_spread: list[str] | None = None) -> DataFrame:
     """Join ``left`` and ``right`` on ``key``, splitting the keys listed in ``hot``.
 
@@ -72,7 +72,10 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, how:
     are copied to all ``q`` right buckets; right rows the other way round. Buckets are chosen
     from row content, so a re-run task places every row where it was before. ``how`` may be
     ``inner`` or ``left``; each left row meets each right row of its key exactly once.
+    ``hot=None`` (known to hold no key) is a plain join.
     """
+    if hot is None:
+        return left.join(right, key, how)
     left_spread = left_spread or [c for c in left.columns if c != key]
     right_spread = right_spread or [c for c in right.columns if c != key]
     grid = F.broadcast(hot.select(key, _P, _Q))
@@ -89,3 +92,11 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, how:
     lft = side(left, _P, _Q, _R, _C, left_spread)
     rgt = side(right, _Q, _P, _C, _R, right_spread)
     return lft.join(rgt, [key, _R, _C], how).drop(_R, _C)
+
+
+def nonempty_or_none(hot: DataFrame) -> DataFrame | None:
+    """``hot`` if it lists any key, else None, so that joins skip the split machinery.
+
+    Meant for hot-key tables that are already materialized (staged or persisted).
+    """
+    return None if hot.isEmpty() else hot
