@@ -19,6 +19,7 @@ from meshwork.sources import sinks
 from meshwork.sources.lines import (ADJACENCY_LINE_KEY, adjacency_from_lines, distinct_lines,
                                     split_adjacency_lines, valid_adjacency)
 from meshwork.sources.tables import read_table
+from meshwork.sources.versions import latest_version, next_version_path
 
 SOCIAL = "social"
 
@@ -162,25 +163,13 @@ def merge_adjacency_into(spark: SparkSession, new_lines: DataFrame, table_path:
     current = latest_version(spark, table_path)
     existing = spark.read.parquet(current) if current else None
     merged = merge_adjacency(existing, new_lines)
-    version = 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
-    target = f"{table_path}/v={version:06d}"
+    target = next_version_path(spark, table_path)
     merged.write.mode("errorifexists").parquet(target)
     _, bad = split_adjacency_lines(new_lines)
     bad.write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(target)
 
 
-def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """Folder of the highest committed version ``v=NNNNNN`` under ``table_path``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_path}/v=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    if not found:
-        return None
-    return sorted(str(s.getPath().getParent().toString()) for s in found)[-1]
-
-
 def merged_adjacency(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Adjacency table built by merging every graph line table row (all datasets)."""
     base = table_path or work_path(spark, "adjacency-table")
