@@ -250,24 +250,31 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     for r in range(1, max_rounds + 1):
         st = _star_stats(e).persist(StorageLevel.MEMORY_AND_DISK)
         not_star = (F.col("n_small") > 1) | ((F.col("n_small") >= 1) & (F.col("n_large") >= 1))
-        if st.filter(not_star).isEmpty():
+        check = st.agg(F.count_if(not_star).alias("open"), F.max("n_large").alias("big_large"),
+                       F.max("n_small").alias("big_small")).first()
+        if not check["open"]:
             st.unpersist()
             converged = True
             if rounds_run is not None:
                 rounds_run.append(r - 1)
             break
         # large-star: every edge (a, b) becomes (a, m(b)), m(b) the least neighbor of b or b itself
-        hot_b = skew.nonempty_or_none(_one_sided_hot(st.select(F.col("x").alias("b"), "n_large"), "b", "n_large",
-                                                     rows_per_task, max_hot_keys))
+        hot_b = None
+        if (check["big_large"] or 0) > rows_per_task:
+            hot_b = _one_sided_hot(st.select(F.col("x").alias("b"), "n_large"), "b", "n_large",
+                                   rows_per_task, max_hot_keys)
         mins = st.filter(F.col("m").isNotNull()).select(F.col("x").alias("b"), F.col("m"))
         large = (skew.grid_join(e, mins, "b", hot_b, "left", left_spread=["a"], right_spread=["m"])
                  .select("a", F.coalesce("m", "b").alias("b")).distinct())
         e = stager.stage(large, f"e-{r}-large")
         st.unpersist()
-        # small-star: a vertex and its smaller neighbors all link to the least of them
+        # small-star: a vertex and its smaller neighbors all link to the least of them. Large-star
+        # never adds smaller neighbors to a vertex, so the pre-round maximum bounds this step's.
         st2 = (e.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
                .persist(StorageLevel.MEMORY_AND_DISK))
-        hot_a = skew.nonempty_or_none(_one_sided_hot(st2, "a", "n", rows_per_task, max_hot_keys))
+        hot_a = None
+        if (check["big_small"] or 0) > rows_per_task:
+            hot_a = skew.nonempty_or_none(_one_sided_hot(st2, "a", "n", rows_per_task, max_hot_keys))
         spokes = (skew.grid_join(e, st2.select("a", "m"), "a", hot_a, "inner",
                                  left_spread=["b"], right_spread=["m"])
                   .filter(F.col("b") != F.col("m"))

@@ -222,3 +222,101 @@ def follow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = follow_pairs(_arcs(spark, tables_dir))
     users = g.arc_vertices(pairs)
     return pagerank(pairs, users).select(F.col("id").alias("user_id"), "rank")
+
+
+# ---------------------------------------------------------------- growth over time
+
+
+def utc_day(ts) -> "F.Column":
+    """Calendar day in UTC of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def daily_growth(arcs: DataFrame, window_days: int = 10) -> DataFrame:
+    """Users, components and largest component size of the follow graph as of the end of each day.
+
+    Days run from the first to the last UTC day with a usable event (non-null ``dst`` and
+    ``event_time``), whatever the arrival time. Each undirected pair matters only on the first
+    day it appears, so the log is reduced to first days once.
+
+    Days are folded in windows of ``window_days``. At a window's start every user has the label
+    of its component so far and every label its size. Inside the window, each day ``k`` gets its
+    own layer of nodes ``(label, k)``: a pair first seen on day ``t`` links its endpoints' labels
+    in every layer ``k >= t``. One components run over all layers then gives, per day, how many
+    old components and new users merged (``nodes - components`` of the layer) and the size of
+    every merged component (sum of the old sizes), which with the figures at the window's start
+    give the day's users, components and largest size. The last layer relabels users for the
+    next window. Work is about ``window_days / 2`` times the window's pairs plus one pass over
+    the labels per window.
+    """
+    spark = arcs.sparkSession
+    checkpoint_root(spark)
+    stager = Stager(spark, "daily-growth", keep=4)
+    usable = (arcs.filter(F.col("dst").isNotNull() & F.col("event_time").isNotNull())
+              .select("src", "dst", utc_day(F.col("event_time")).alias("day")))
+    firsts = stager.stage(usable.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"), "day")
+                          .groupBy("u", "v").agg(F.min("day").alias("day")), "pairs", pinned=True)
+    first_seen = (usable.select(F.col("src").alias("user_id"), "day")
+                  .unionByName(usable.select(F.col("dst").alias("user_id"), "day"))
+                  .groupBy("user_id").agg(F.min("day").alias("day")))
+    first_seen = stager.stage(first_seen, "first-seen", pinned=True)
+    newcomers = {r["day"]: r["n"] for r in first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    schema = "day date, users bigint, components bigint, largest bigint"
+    span = usable.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if span["lo"] is None:
+        return spark.createDataFrame([], schema)
+    lo, hi = span["lo"], span["hi"]
+    labels = spark.createDataFrame([], "user_id bigint, component bigint")
+    sizes = spark.createDataFrame([], "component bigint, size bigint")
+    users = comps = largest = 0
+    out = []
+    start = lo
+    while start <= hi:
+        end = min(hi, start + dt.timedelta(days=window_days - 1))
+        win = firsts.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
+        lab = labels.select(F.col("user_id").alias("_id"), F.col("component").alias("_c"))
+        mapped = (win.join(lab.withColumnRenamed("_id", "u"), "u", "left").withColumn("a", F.coalesce("_c", "u")).drop("_c")
+                  .join(lab.withColumnRenamed("_id", "v"), "v", "left").withColumn("b", F.coalesce("_c", "v"))
+                  .filter(F.col("a") != F.col("b"))
+                  .select("a", "b", "day"))
+        layered = mapped.withColumn("k", F.explode(F.sequence(F.col("day"), F.lit(end))))
+        nodes = stager.stage(
+            layered.select(F.col("a").alias("label"), "k").unionByName(layered.select(F.col("b").alias("label"), "k"))
+            .distinct().withColumn("nid", F.monotonically_increasing_id()), f"nodes-{start}")
+        na = nodes.select(F.col("label").alias("a"), "k", F.col("nid").alias("src"))
+        nb = nodes.select(F.col("label").alias("b"), "k", F.col("nid").alias("dst"))
+        links = layered.join(na, ["a", "k"]).join(nb, ["b", "k"]).select("src", "dst")
+        comp = g.connected_components(links, nodes.select(F.col("nid").alias("id")))
+        sized = (nodes.join(comp.withColumnRenamed("id", "nid"), "nid")
+                 .join(sizes.withColumnRenamed("component", "label"), "label", "left")
+                 .select("label", "k", "component", F.coalesce("size", F.lit(1)).alias("size")))
+        per_layer = (sized.groupBy("k", "component").agg(F.sum("size").alias("merged"), F.count(F.lit(1)).alias("n"))
+                     .groupBy("k").agg(F.sum("n").alias("nodes"), F.count(F.lit(1)).alias("ccs"), F.max("merged").alias("big")))
+        layers = {r["k"]: r for r in per_layer.collect()}
+        day = start
+        joined = 0
+        while day <= end:
+            joined += newcomers.get(day, 0)
+            layer = layers.get(day)
+            merges = (layer["nodes"] - layer["ccs"]) if layer else 0
+            big = max(largest, layer["big"] if layer else 0, 1 if users + joined else 0)
+            out.append((day, users + joined, comps + joined - merges, big))
+            day += dt.timedelta(days=1)
+        users, comps, largest = out[-1][1], out[-1][2], out[-1][3]
+        # relabel for the next window: every label in the last layer takes its component's least label
+        last = sized.filter(F.col("k") == F.lit(end))
+        remap = (last.join(last.groupBy("component").agg(F.min("label").alias("_new")), "component")
+                 .select(F.col("label").alias("_old"), "_new"))
+        arrivals = first_seen.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end))).select("user_id")
+        every = labels.unionByName(arrivals.select("user_id", F.col("user_id").alias("component")))
+        labels = stager.stage(every.join(remap, every["component"] == remap["_old"], "left")
+                              .select("user_id", F.coalesce("_new", "component").alias("component")),
+                              f"labels-{end}")
+        sizes = stager.stage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), f"sizes-{end}")
+        start = end + dt.timedelta(days=1)
+    return spark.createDataFrame(out, schema)
+
+
+def daily_component_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: users, components and largest component of the follow graph so far."""
+    return daily_growth(_arcs(spark, tables_dir))
