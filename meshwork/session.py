@@ -7,6 +7,7 @@ the folder the cluster names in ``spark.checkpoint.dir``, which must be shared s
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,21 @@ def build_session(master: str | None = None, app_name: str = "meshwork",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; also registers it with the context."""
+    """The shared folder named by ``spark.checkpoint.dir``; also registers it with the context.
+
+    On a cluster the setting is required. In local mode (one machine, where local disk is the
+    only storage there is) an unset folder is replaced by a fresh temporary one.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if current is None and configured:
         sc.setCheckpointDir(configured)
     root = configured or current
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="meshwork-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: iterative jobs need a shared folder for their "
