@@ -264,10 +264,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
             hot_b = _one_sided_hot(st.select(F.col("x").alias("b"), "n_large"), "b", "n_large",
                                    rows_per_task, max_hot_keys)
         mins = st.filter(F.col("m").isNotNull()).select(F.col("x").alias("b"), F.col("m"))
-        large = (skew.grid_join(e, mins, "b", hot_b, "left", left_spread=["a"], right_spread=["m"])
-                 .select("a", F.coalesce("m", "b").alias("b")).distinct())
-        e = stager.stage(large, f"e-{r}-large")
-        st.unpersist()
+        # kept in memory for this round only; a lost block is recomputed from the last round table
+        e = (skew.grid_join(e, mins, "b", hot_b, "left", left_spread=["a"], right_spread=["m"])
+             .select("a", F.coalesce("m", "b").alias("b")).distinct()
+             .persist(StorageLevel.MEMORY_AND_DISK))
+        large = e
         # small-star: a vertex and its smaller neighbors all link to the least of them. Large-star
         # never adds smaller neighbors to a vertex, so the pre-round maximum bounds this step's.
         st2 = (e.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
@@ -280,8 +281,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
                   .filter(F.col("b") != F.col("m"))
                   .select(F.col("b").alias("a"), F.col("m").alias("b")))
         centres = st2.select("a", F.col("m").alias("b"))
-        e = stager.stage(spokes.unionByName(centres).distinct(), f"e-{r}-small")
+        e = stager.stage(spokes.unionByName(centres).distinct(), f"e-{r}")
         st2.unpersist()
+        large.unpersist()
+        st.unpersist()
     if not converged:
         raise NotConvergedError(f"connected components did not converge within {max_rounds} rounds")
     return (vertices.select("id").join(e, vertices["id"] == e["a"], "left")
