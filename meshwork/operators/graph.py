@@ -39,7 +39,7 @@ class NotConvergedError(RuntimeError):
 
 
 def adjacency_to_edges(adj: DataFrame) -> DataFrame:
-    """One arc ``(src, dst)`` per listed neighbor; repeats and self-references stay (P1)."""
+    """One arc ``(src, dst)`` per listed neighbor; repeats and self-references stay."""
     return adj.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst"))
 
 
@@ -56,24 +56,24 @@ def arc_vertices(arcs: DataFrame) -> DataFrame:
 
 
 def init_labels(vertices: DataFrame) -> DataFrame:
-    """Each vertex in its own group: ``(id, component = id)`` (P2)."""
+    """Each vertex in its own group: ``(id, component = id)``."""
     return vertices.select("id", F.col("id").alias("component"))
 
 
 def neighbor_messages(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each vertex's label sent along its arcs: ``(id = dst, component)`` (J2)."""
+    """Each vertex's label sent along its arcs: ``(id = dst, component)``."""
     return (arcs.join(labels.withColumnRenamed("id", "src"), "src")
             .select(F.col("dst").alias("id"), "component"))
 
 
 def min_label(labels: DataFrame, messages: DataFrame) -> DataFrame:
-    """Least of a vertex's own label and every label it received (A2)."""
+    """Least of a vertex's own label and every label it received."""
     return (labels.select("id", "component").unionByName(messages.select("id", "component"))
             .groupBy("id").agg(F.min("component").alias("component")))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
-    """Vertices per label (A3)."""
+    """Vertices per label."""
     return labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
@@ -90,7 +90,7 @@ def merged_neighbors(adj: DataFrame, distinct: bool = False) -> DataFrame:
 
 
 def label_graph(adj: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each id that owns a line with all the ids its lines list (ascending) and its label (J3)."""
+    """Each id that owns a line with all the ids its lines list (ascending) and its label."""
     return merged_neighbors(adj).join(labels, "id").select("id", "neighbors", "component")
 
 
@@ -138,7 +138,7 @@ def initial_round_labels(vertices: DataFrame) -> DataFrame:
 def propagate_labels(arcs: DataFrame, vertices: DataFrame, rounds: int | None = 5, *,
                      rows_per_task: int = skew.ROWS_PER_TASK, max_hot_keys: int = skew.MAX_HOT_KEYS,
                      history: list | None = None, stage_dir: str | None = None) -> DataFrame:
-    """Synchronous min-label propagation along directed arcs (E2).
+    """Synchronous min-label propagation along directed arcs.
 
     Every vertex starts with its own id; in each round it takes the least of its label and the
     labels of vertices with an arc to it. ``rounds=None`` runs to the fixed point. Only
@@ -230,7 +230,7 @@ def _star_stats(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100, *,
                          rows_per_task: int = skew.ROWS_PER_TASK, max_hot_keys: int = skew.MAX_HOT_KEYS,
                          rounds_run: list | None = None, stage_dir: str | None = None) -> DataFrame:
-    """Label every vertex with the smallest id of its connected component (E3).
+    """Label every vertex with the smallest id of its connected component.
 
     ``edges`` is ``(src, dst)`` in any direction (repeats and self-loops allowed); ``vertices``
     is ``(id)`` and must include every endpoint (isolated vertices label themselves).

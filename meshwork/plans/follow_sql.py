@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the follow-log jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the follow-log jobs return.
 
 Each constant is a complete query over a view ``arcs``; the tests use them to check the
 Spark jobs on small tables. The recursive component CTE grows quadratically with component

@@ -181,7 +181,7 @@ def merged_adjacency(spark: SparkSession, tables_dir: str, table_path: str | Non
 
 def component_report(spark: SparkSession, lines: DataFrame, out_path: str, rounds: int | None = None,
                      staging: str | None = None, max_rounds: int = 100) -> DataFrame:
-    """File-to-file component sizes (E5): validate, label, count, write sorted size lines.
+    """File-to-file component sizes: validate, label, count, write sorted size lines.
 
     ``rounds=5`` propagates smallest ids along listed arcs for five rounds; ``None`` computes
     true components (every listed pair linked both ways) and fails if ``max_rounds`` is hit.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the adjacency-line jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the adjacency-line jobs return.
 
 Each constant is a complete query over a view ``graph_lines`` (or ``lineitem`` and ``part``)
 and is used by the tests to check the Spark jobs on small tables. Recursive CTEs compute the

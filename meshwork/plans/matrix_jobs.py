@@ -134,7 +134,7 @@ def _lines_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def multiply_lines(m_lines: DataFrame, n_lines: DataFrame, out_path: str, tuples: bool = False,
                    single_file: bool = False) -> DataFrame:
-    """Validate, multiply and write two matrices given as line tables ``(file, line_no, line)`` (E4).
+    """Validate, multiply and write two matrices given as line tables ``(file, line_no, line)``.
 
     Any malformed line fails the job, naming its file and line, before anything is written.
     Writes sorted ``i , j<TAB>,v`` lines, or unordered ``(i,j,v)`` lines with ``tuples``.
@@ -152,7 +152,7 @@ def multiply_lines(m_lines: DataFrame, n_lines: DataFrame, out_path: str, tuples
 
 def multiply_files(spark: SparkSession, m_path: str, n_path: str, out_path: str, tuples: bool = False,
                    single_file: bool = False) -> None:
-    """File-to-file product of two folders of ``i,j,v`` text files (E4)."""
+    """File-to-file product of two folders of ``i,j,v`` text files."""
     from meshwork.sources.lines import text_lines
     multiply_lines(text_lines(spark, m_path), text_lines(spark, n_path), out_path, tuples, single_file)
 

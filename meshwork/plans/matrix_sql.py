@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the matrix jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the matrix jobs return.
 
 Each constant is a complete query over views ``matrix_cells``, ``matrix_lines`` or
 ``lineitem``; the tests use them to check the Spark jobs on small tables. Adding ``0.0`` to a

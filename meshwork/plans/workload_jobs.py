@@ -3,7 +3,7 @@
 The workload: ``m`` is supplier x part (quantities of returned lines), ``n`` is part x supplier
 (quantity - 25 of accepted lines), and the part graph links two parts when one order holds at
 least 41 of each. Each function runs one operator of the library over it, so every operator
-can be checked on its own against the reference SQL in ``workload_sql``.
+can be checked on its own against the expected-result SQL in ``workload_sql``.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the single operators on the order-line workload.
+"""Expected-result SQL (DuckDB dialect) for the single operators on the order-line workload.
 
 All constants share one prefix over views ``lineitem`` and ``part``: the operands ``m`` and
 ``n``, their terms and cells, the part graph's vertices and (for the check only) its pairs,

@@ -62,7 +62,7 @@ def _first_invalid(parsed: DataFrame, flag: str) -> None:
 
 
 def matrix_from_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
-    """Entries ``(i, j, v)`` of matrix lines (S1).
+    """Entries ``(i, j, v)`` of matrix lines.
 
     With ``strict`` the first malformed line (by file, line number) raises
     ``InvalidLineError`` before any output exists; otherwise malformed lines are skipped.
@@ -74,7 +74,7 @@ def matrix_from_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def adjacency_from_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
-    """Adjacency ``(id, neighbors)`` of adjacency lines (S2); one row per line.
+    """Adjacency ``(id, neighbors)`` of adjacency lines; one row per line.
 
     ``neighbors`` keeps line order, repeats and self-references, and is empty for a line
     holding only an id.

@@ -32,17 +32,17 @@ def tuple_matrix_lines(m: DataFrame) -> DataFrame:
 
 
 def write_matrix(m: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write cells as ``i , j<TAB>,v`` lines in numeric (i, j) order (S3)."""
+    """Write cells as ``i , j<TAB>,v`` lines in numeric (i, j) order."""
     _write_text(sorted_matrix_lines(m).orderBy("i", "j").select("line"), path, single_file)
 
 
 def write_matrix_tuples(m: DataFrame, path: str) -> None:
-    """Write cells as unordered ``(i,j,v)`` lines (S4)."""
+    """Write cells as unordered ``(i,j,v)`` lines."""
     tuple_matrix_lines(m).select("line").write.mode("errorifexists").text(path)
 
 
 def write_component_sizes(sizes: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``component<TAB>,size`` lines in numeric component order (S5)."""
+    """Write ``component<TAB>,size`` lines in numeric component order."""
     lines = sizes.orderBy("component").select(size_line(F.col("component"), F.col("size")).alias("line"))
     _write_text(lines, path, single_file)
 
