@@ -100,3 +100,17 @@ def nonempty_or_none(hot: DataFrame) -> DataFrame | None:
     Meant for hot-key tables that are already materialized (staged or persisted).
     """
     return None if hot.isEmpty() else hot
+
+
+def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "left",
+                rows_per_task: int = ROWS_PER_TASK, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Join many ``facts`` rows per key to a ``table`` with at most one row per key, skew-safe.
+
+    The keys holding more than ``rows_per_task`` facts (counted with a partial aggregation of
+    ``facts``) are split over several tasks; ``table`` rows of those keys are copied to each.
+    Use it where one key can hold a large share of the facts, such as a giant component's
+    label or a celebrity account.
+    """
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys_one_sided(counts, key, "_n", rows_per_task, max_hot_keys)
+    return grid_join(facts, table, key, hot, how)

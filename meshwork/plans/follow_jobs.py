@@ -275,8 +275,8 @@ def daily_growth(arcs: DataFrame, window_days: int = 10) -> DataFrame:
         end = min(hi, start + dt.timedelta(days=window_days - 1))
         win = firsts.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
         lab = labels.select(F.col("user_id").alias("_id"), F.col("component").alias("_c"))
-        mapped = (win.join(lab.withColumnRenamed("_id", "u"), "u", "left").withColumn("a", F.coalesce("_c", "u")).drop("_c")
-                  .join(lab.withColumnRenamed("_id", "v"), "v", "left").withColumn("b", F.coalesce("_c", "v"))
+        by_u = skew.lookup_join(win, lab.withColumnRenamed("_id", "u"), "u").withColumn("a", F.coalesce("_c", "u")).drop("_c")
+        mapped = (skew.lookup_join(by_u, lab.withColumnRenamed("_id", "v"), "v").withColumn("b", F.coalesce("_c", "v"))
                   .filter(F.col("a") != F.col("b"))
                   .select("a", "b", "day"))
         layered = mapped.withColumn("k", F.explode(F.sequence(F.col("day"), F.lit(end))))
@@ -309,7 +309,7 @@ def daily_growth(arcs: DataFrame, window_days: int = 10) -> DataFrame:
                  .select(F.col("label").alias("_old"), "_new"))
         arrivals = first_seen.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end))).select("user_id")
         every = labels.unionByName(arrivals.select("user_id", F.col("user_id").alias("component")))
-        labels = stager.stage(every.join(remap, every["component"] == remap["_old"], "left")
+        labels = stager.stage(skew.lookup_join(every, remap.withColumnRenamed("_old", "component"), "component")
                               .select("user_id", F.coalesce("_new", "component").alias("component")),
                               f"labels-{end}")
         sizes = stager.stage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), f"sizes-{end}")
