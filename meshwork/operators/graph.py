@@ -135,35 +135,73 @@ def initial_round_labels(vertices: DataFrame) -> DataFrame:
     return init_labels(vertices).withColumn("active", F.lit(True))
 
 
+def _current_labels(base: DataFrame, changes: list[DataFrame]) -> DataFrame:
+    """Labels only fall, so a vertex's current label is the least over the base and its changes."""
+    if not changes:
+        return base.select("id", "component")
+    out = base.select("id", "component")
+    for delta in changes:
+        out = out.unionByName(delta.select("id", "component"))
+    return out.groupBy("id").agg(F.min("component").alias("component"))
+
+
 def propagate_labels(arcs: DataFrame, vertices: DataFrame, rounds: int | None = 5, *,
                      rows_per_task: int = skew.ROWS_PER_TASK, max_hot_keys: int = skew.MAX_HOT_KEYS,
-                     history: list | None = None, stage_dir: str | None = None) -> DataFrame:
+                     history: list | None = None, stage_dir: str | None = None,
+                     compact_fraction: float = 0.25) -> DataFrame:
     """Synchronous min-label propagation along directed arcs.
 
     Every vertex starts with its own id; in each round it takes the least of its label and the
-    labels of vertices with an arc to it. ``rounds=None`` runs to the fixed point. Only
-    vertices whose label changed in the previous round send, which gives the same labels as
-    every vertex sending every round, and the loop stops early once nothing changes.
-    ``history``, if given, receives ``(round, changed)`` for each round run, including the
-    final round with no change when the fixed point is reached. Round tables go under
-    ``stage_dir`` (default: the shared working folder).
+    labels of vertices with an arc to it. ``rounds=None`` runs to the fixed point. Only vertices
+    whose label changed in the previous round send, which gives the same labels as every vertex
+    sending every round, and the loop stops early once nothing changes. ``history``, if given,
+    receives ``(round, changed)`` for each round run, including the final round with no change
+    when the fixed point is reached.
+
+    A round writes only the labels that changed. The current labels are the base table plus
+    those change tables (labels only fall, so the least value wins); the changes are folded
+    into a new base once they exceed ``compact_fraction`` of the vertices. Late rounds of a
+    long chain therefore cost a scan, not a rewrite, of the label table. Round tables go
+    under ``stage_dir`` (default: the shared working folder).
     """
     spark = arcs.sparkSession
     checkpoint_root(spark)
     stager = Stager(spark, "propagate", keep=3, base=stage_dir)
     arcs_t, hot = propagation_arcs(arcs, stager, rows_per_task, max_hot_keys)
-    labels = stager.stage(initial_round_labels(vertices), "labels-0")
+    base, m = stager.stage_observed(init_labels(vertices), "base-0", pinned=True, n=F.count(F.lit(1)))
+    base_path = stager.last_path
+    n_vertices = int(m["n"] or 0)
+    changes: list[DataFrame] = []
+    change_paths: list[str] = []
+    pending = 0
+    senders = base
     r = 0
     while rounds is None or r < rounds:
         r += 1
-        labels, m = stager.stage_observed(propagation_round(arcs_t, hot, labels), f"labels-{r}",
-                                          changed=F.count_if("active"))
+        msgs = (skew.grid_join(arcs_t, senders.select(F.col("id").alias("src"), "component"), "src", hot, "inner",
+                               left_spread=["dst"], right_spread=["component"])
+                .groupBy("dst").agg(F.min("component").alias("_m")))
+        current = _current_labels(base, changes)
+        recipients = current.join(msgs, current["id"] == msgs["dst"])
+        delta = recipients.filter(F.col("_m") < F.col("component")).select("id", F.col("_m").alias("component"))
+        delta, m = stager.stage_observed(delta, f"changes-{r}", pinned=True, changed=F.count(F.lit(1)))
         changed = int(m["changed"] or 0)
         if history is not None:
             history.append((r, changed))
         if changed == 0:
+            stager.release(stager.last_path)
             break
-    return labels.select("id", "component")
+        changes.append(delta)
+        change_paths.append(stager.last_path)
+        senders = delta
+        pending += changed
+        if pending > compact_fraction * max(n_vertices, 1):
+            new_base = stager.stage(_current_labels(base, changes), f"base-{r}", pinned=True)
+            for path in [base_path] + change_paths[:-1]:
+                stager.release(path)
+            base, base_path = new_base, stager.last_path
+            changes, change_paths, pending = [], change_paths[-1:], 0
+    return _current_labels(base, changes)
 
 
 def propagate_over_groups(memberships: DataFrame, vertices: DataFrame, rounds: int = 5, *,

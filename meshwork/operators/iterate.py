@@ -24,6 +24,8 @@ class Stager:
         self.base = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}" if base else work_path(spark, name)
         self.keep = keep
         self._written: list[str] = []
+        self._own: set[str] = set()
+        self.last_path: str | None = None
 
     def stage(self, df: DataFrame, tag: str | None = None, pinned: bool = False) -> DataFrame:
         """Write ``df`` as the next round table and return it read back.
@@ -32,6 +34,8 @@ class Stager:
         """
         path = f"{self.base}/{tag or len(self._written)}"
         df.write.mode("errorifexists").parquet(path)
+        self._own.add(path)
+        self.last_path = path
         if pinned:
             return self.spark.read.parquet(path)
         self._written.append(path)
@@ -39,11 +43,18 @@ class Stager:
             remove_own_path(self.spark, self._written.pop(0))
         return self.spark.read.parquet(path)
 
-    def stage_observed(self, df: DataFrame, tag: str, **metrics: Column) -> tuple[DataFrame, dict]:
+    def release(self, path: str) -> None:
+        """Delete a pinned table this stager wrote, once nothing reads it any more."""
+        if path in self._own:
+            self._own.discard(path)
+            remove_own_path(self.spark, path)
+
+    def stage_observed(self, df: DataFrame, tag: str, pinned: bool = False,
+                       **metrics: Column) -> tuple[DataFrame, dict]:
         """Stage ``df`` and return it with aggregate ``metrics`` gathered during the same write.
 
         Saves a second pass (and job) for loop-control numbers such as "how many changed".
         """
         obs = Observation(f"{tag}-{uuid.uuid4().hex[:8]}")
-        staged = self.stage(df.observe(obs, *[c.alias(k) for k, c in metrics.items()]), tag)
+        staged = self.stage(df.observe(obs, *[c.alias(k) for k, c in metrics.items()]), tag, pinned)
         return staged, dict(obs.get)
