@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meshwork.operators import graph as g
 from meshwork.operators.iterate import Stager
-from meshwork.plans.matrix_jobs import completed_attempt, run_stage
+from meshwork.plans.stages import completed_attempt, run_stage
 from meshwork.session import path_exists, work_path
 from meshwork.sources import sinks
 from meshwork.sources.lines import (ADJACENCY_LINE_KEY, adjacency_from_lines, distinct_lines,

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from meshwork.operators import matrix as mx
 from meshwork.sources import sinks
-from meshwork.sources.lines import MATRIX_LINE_KEY, distinct_lines, matrix_from_lines, split_matrix_lines
+from meshwork.sources.lines import (MATRIX_LINE_KEY, check_matrix_lines, distinct_lines, matrix_from_lines,
+                                    split_matrix_lines)
 from meshwork.sources.tables import read_table
-from meshwork.session import path_exists, work_path, write_marker
+from meshwork.plans.stages import completed_attempt, run_stage
+from meshwork.session import path_exists, work_path
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,8 +142,9 @@ def multiply_lines(m_lines: DataFrame, n_lines: DataFrame, out_path: str, tuples
     Writes sorted ``i , j<TAB>,v`` lines, or unordered ``(i,j,v)`` lines with ``tuples``.
     Returns the product.
     """
-    m = matrix_from_lines(m_lines, strict=True)
-    n = matrix_from_lines(n_lines, strict=True)
+    check_matrix_lines(m_lines, n_lines)
+    m = matrix_from_lines(m_lines, strict=False)
+    n = matrix_from_lines(n_lines, strict=False)
     product = mx.matmul(m, n)
     if tuples:
         sinks.write_matrix_tuples(product, out_path)
@@ -173,40 +176,14 @@ def multiply_matrix_lines_tuples(spark: SparkSession, tables_dir: str, out_path:
 
 # ---------------------------------------------------------------- resumable two-stage product
 
-STAGE_MARKER = "_STAGE_COMPLETE"
-
-
-def completed_attempt(spark: SparkSession, staging: str, stage: str) -> str | None:
-    """The folder of a completed attempt of ``stage`` under ``staging``, if one exists."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{staging}/{stage}-*/{STAGE_MARKER}")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    if not found:
-        return None
-    return sorted(str(s.getPath().getParent().toString()) for s in found)[0]
-
-
-def run_stage(spark: SparkSession, df: DataFrame, staging: str, stage: str) -> str:
-    """Write ``df`` as a new attempt of ``stage`` and mark it complete; returns its folder.
-
-    An attempt is complete only once its marker exists, so a stop during the write leaves an
-    unmarked folder that later runs ignore (it is never read, and never deleted by the job).
-    """
-    import uuid
-    folder = f"{staging}/{stage}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(folder)
-    write_marker(spark, f"{folder}/{STAGE_MARKER}")
-    return folder
-
-
 def stage_partial_products(spark: SparkSession, m_lines: DataFrame, n_lines: DataFrame, staging: str) -> str:
     """First stage: every partial product ``(i, j, v)``; reused when a completed attempt exists."""
     done = completed_attempt(spark, staging, "terms")
     if done:
         return done
-    m = matrix_from_lines(m_lines, strict=True)
-    n = matrix_from_lines(n_lines, strict=True)
+    check_matrix_lines(m_lines, n_lines)
+    m = matrix_from_lines(m_lines, strict=False)
+    n = matrix_from_lines(n_lines, strict=False)
     return run_stage(spark, mx.partial_products(m, n), staging, "terms")
 
 

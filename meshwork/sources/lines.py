@@ -50,6 +50,19 @@ def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_ids", adjacency_ids(F.col("line")))
 
 
+def check_matrix_lines(*line_sets: DataFrame) -> None:
+    """Raise ``InvalidLineError`` for the first malformed line (by file, line number) of all sets.
+
+    One pass over every set together, before anything is computed from them.
+    """
+    lines = None
+    for part in line_sets:
+        part = part.select("file", "line_no", "line")
+        lines = part if lines is None else lines.unionByName(part)
+    if lines is not None:
+        _first_invalid(parse_matrix_lines(lines), "_entry")
+
+
 def _first_invalid(parsed: DataFrame, flag: str) -> None:
     bad = (parsed.filter(F.col(flag).isNull())
            .select("file", "line_no", "line")

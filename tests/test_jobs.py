@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import line_table, matrix, rows, text_files_in_order
 from meshwork.operators import graph as g
-from meshwork.plans import graph_jobs, load_jobs, matrix_jobs
+from meshwork.plans import graph_jobs, load_jobs, matrix_jobs, stages
 from meshwork.sources import lines as src
 from meshwork.sources import sinks
 from test_matrix import SMALL_C, SMALL_M, SMALL_N
@@ -66,7 +66,7 @@ def test_resumable_product_reuses_complete_stage_and_ignores_partial(spark, scra
     assert rows(got) == rows(matrix(spark, SMALL_C))
     again = matrix_jobs.multiply_lines_resumable(spark, m, n, staging, os.path.join(scratch, "out2"))
     assert rows(again) == rows(got)
-    complete = [d for d in os.listdir(staging) if os.path.exists(os.path.join(staging, d, matrix_jobs.STAGE_MARKER))]
+    complete = [d for d in os.listdir(staging) if os.path.exists(os.path.join(staging, d, stages.STAGE_MARKER))]
     assert len(complete) == 1
 
 
