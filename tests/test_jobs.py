@@ -123,3 +123,31 @@ def test_merge_adjacency_in_any_split(spark, scratch):
     again = graph_jobs.merge_adjacency_into(spark, a, table, os.path.join(scratch, "q"))
     expected = [("social", 1, [1, 2, 3]), ("social", 2, [1]), ("social", 4, [])]
     assert rows(whole) == rows(split) == rows(again) == expected
+
+
+def test_command_line_jobs(spark, scratch):
+    from meshwork import cli
+    m_dir, n_dir, g_dir = (os.path.join(scratch, x) for x in ("m", "n", "g"))
+    spark.createDataFrame([(x,) for x in _lines(SMALL_M)], "value string").write.text(m_dir)
+    spark.createDataFrame([(x,) for x in _lines(SMALL_N)], "value string").write.text(n_dir)
+    graph = "0,8,9 1,2,3,4,5,6,7 2,1 3,1 4,1 5,1 6,1 7,1 8,0,9 9,0,8".split()
+    spark.createDataFrame([(x,) for x in graph], "value string").write.text(g_dir)
+    assert cli.main(["multiply", m_dir, n_dir, os.path.join(scratch, "p"), "--single-file"]) == 0
+    assert text_files_in_order(os.path.join(scratch, "p"))[1] == "0 , 1\t,-43.0"
+    assert cli.main(["components", g_dir, os.path.join(scratch, "st"), os.path.join(scratch, "c")]) == 0
+    assert cli.main(["components", g_dir, os.path.join(scratch, "st5"), os.path.join(scratch, "c5"), "--rounds", "5"]) == 0
+    assert text_files_in_order(os.path.join(scratch, "c")) == text_files_in_order(os.path.join(scratch, "c5")) == ["0\t,3", "1\t,7"]
+
+
+def test_results_do_not_depend_on_order_or_partitions(spark):
+    from meshwork.operators import matrix as mx
+    m, n = matrix(spark, SMALL_M), matrix(spark, SMALL_N)
+    base = rows(mx.matmul(m, n))
+    for parts in (1, 3, 7):
+        shuffled_m = m.orderBy(F.rand(parts)).repartition(parts)
+        shuffled_n = n.orderBy(F.rand(parts + 1)).repartition(parts)
+        assert rows(mx.matmul(shuffled_m, shuffled_n)) == base
+    edges = spark.createDataFrame([(k, k + 1) for k in range(30)] + [(40, 41), (41, 42)], "src bigint, dst bigint")
+    verts = g.arc_vertices(edges)
+    expected = rows(g.connected_components(edges, verts))
+    assert rows(g.connected_components(edges.orderBy(F.rand(5)).repartition(5), verts.repartition(3))) == expected
