@@ -1,0 +1 @@
+"""Column expressions for the text formats (parsing, validation, number printing)."""

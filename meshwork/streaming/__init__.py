@@ -1,0 +1 @@
+"""Structured Streaming jobs: dedupe, line loading, incremental components and product."""
