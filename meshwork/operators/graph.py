@@ -335,6 +335,6 @@ def star_edges(memberships: DataFrame) -> DataFrame:
     Same components as linking every pair of members, with one edge per member.
     """
     least = memberships.groupBy("group").agg(F.min("member").alias("_root"))
-    return (memberships.join(least, "group")
+    return (skew.lookup_join(memberships, least, "group", how="inner")
             .filter(F.col("member") != F.col("_root"))
             .select(F.col("member").alias("src"), F.col("_root").alias("dst")))

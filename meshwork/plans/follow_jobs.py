@@ -232,7 +232,7 @@ def utc_day(ts) -> "F.Column":
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def daily_growth(arcs: DataFrame, window_days: int = 10) -> DataFrame:
+def daily_growth(arcs: DataFrame, window_days: int = 15) -> DataFrame:
     """Users, components and largest component size of the follow graph as of the end of each day.
 
     Days run from the first to the last UTC day with a usable event (non-null ``dst`` and
@@ -283,9 +283,11 @@ def daily_growth(arcs: DataFrame, window_days: int = 10) -> DataFrame:
         nodes = stager.stage(
             layered.select(F.col("a").alias("label"), "k").unionByName(layered.select(F.col("b").alias("label"), "k"))
             .distinct().withColumn("nid", F.monotonically_increasing_id()), f"nodes-{start}")
-        na = nodes.select(F.col("label").alias("a"), "k", F.col("nid").alias("src"))
-        nb = nodes.select(F.col("label").alias("b"), "k", F.col("nid").alias("dst"))
-        links = layered.join(na, ["a", "k"]).join(nb, ["b", "k"]).select("src", "dst")
+        na = nodes.select(F.struct(F.col("label").alias("x"), "k").alias("_ak"), F.col("nid").alias("src"))
+        nb = nodes.select(F.struct(F.col("label").alias("x"), "k").alias("_bk"), F.col("nid").alias("dst"))
+        keyed = layered.select(F.struct(F.col("a").alias("x"), "k").alias("_ak"),
+                               F.struct(F.col("b").alias("x"), "k").alias("_bk"))
+        links = skew.lookup_join(skew.lookup_join(keyed, na, "_ak", how="inner"), nb, "_bk", how="inner").select("src", "dst")
         comp = g.connected_components(links, nodes.select(F.col("nid").alias("id")))
         sized = (nodes.join(comp.withColumnRenamed("id", "nid"), "nid")
                  .join(sizes.withColumnRenamed("component", "label"), "label", "left")
@@ -305,7 +307,8 @@ def daily_growth(arcs: DataFrame, window_days: int = 10) -> DataFrame:
         users, comps, largest = out[-1][1], out[-1][2], out[-1][3]
         # relabel for the next window: every label in the last layer takes its component's least label
         last = sized.filter(F.col("k") == F.lit(end))
-        remap = (last.join(last.groupBy("component").agg(F.min("label").alias("_new")), "component")
+        remap = (skew.lookup_join(last, last.groupBy("component").agg(F.min("label").alias("_new")), "component",
+                                  how="inner")
                  .select(F.col("label").alias("_old"), "_new"))
         arrivals = first_seen.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end))).select("user_id")
         every = labels.unionByName(arrivals.select("user_id", F.col("user_id").alias("component")))
