@@ -158,24 +158,39 @@ def propagate_labels(arcs: DataFrame, vertices: DataFrame, rounds: int | None =
     receives ``(round, changed)`` for each round run, including the final round with no change
     when the fixed point is reached.
 
-    A round writes only the labels that changed. The current labels are the base table plus
-    those change tables (labels only fall, so the least value wins); the changes are folded
-    into a new base once they exceed ``compact_fraction`` of the vertices. Late rounds of a
-    long chain therefore cost a scan, not a rewrite, of the label table. Round tables go
+    While a round changes more than ``compact_fraction`` of the labels, it rewrites the whole
+    label table (one job). After that a round writes only the labels that changed: the current
+    labels are a base table plus those change tables (labels only fall, so the least value
+    wins), folded into a new base once they add up to ``compact_fraction`` of the vertices.
+    The long tail of rounds on a chain therefore costs a scan, not a rewrite, of the labels. Round tables go
     under ``stage_dir`` (default: the shared working folder).
     """
     spark = arcs.sparkSession
     checkpoint_root(spark)
     stager = Stager(spark, "propagate", keep=3, base=stage_dir)
     arcs_t, hot = propagation_arcs(arcs, stager, rows_per_task, max_hot_keys)
-    base, m = stager.stage_observed(init_labels(vertices), "base-0", pinned=True, n=F.count(F.lit(1)))
+    labels, m = stager.stage_observed(initial_round_labels(vertices), "labels-0", n=F.count(F.lit(1)))
+    n_vertices = max(int(m["n"] or 0), 1)
+    r = 0
+    # while many labels change, each round rewrites the whole table (one job)
+    while rounds is None or r < rounds:
+        r += 1
+        labels, m = stager.stage_observed(propagation_round(arcs_t, hot, labels), f"labels-{r}",
+                                          changed=F.count_if("active"))
+        changed = int(m["changed"] or 0)
+        if history is not None:
+            history.append((r, changed))
+        if changed == 0 or changed <= compact_fraction * n_vertices:
+            break
+    if changed == 0 or (rounds is not None and r >= rounds):
+        return labels.select("id", "component")
+    # few labels change from here on: write only the changes
+    base = stager.stage(labels.select("id", "component"), f"base-{r}", pinned=True)
     base_path = stager.last_path
-    n_vertices = int(m["n"] or 0)
+    senders = labels.filter("active").select("id", "component")
     changes: list[DataFrame] = []
     change_paths: list[str] = []
     pending = 0
-    senders = base
-    r = 0
     while rounds is None or r < rounds:
         r += 1
         msgs = (skew.grid_join(arcs_t, senders.select(F.col("id").alias("src"), "component"), "src", hot, "inner",
@@ -195,7 +210,7 @@ def propagate_labels(arcs: DataFrame, vertices: DataFrame, rounds: int | None =
         change_paths.append(stager.last_path)
         senders = delta
         pending += changed
-        if pending > compact_fraction * max(n_vertices, 1):
+        if pending > compact_fraction * n_vertices:
             new_base = stager.stage(_current_labels(base, changes), f"base-{r}", pinned=True)
             for path in [base_path] + change_paths[:-1]:
                 stager.release(path)

@@ -148,3 +148,17 @@ def test_group_propagation_equals_pairwise(spark):
     assert dict(rows(g.propagate_over_groups(memberships, verts, 5, rows_per_task=1))) == expected5
     cc = dict(rows(g.connected_components(g.star_edges(memberships), verts)))
     assert cc == _union_find(pairs)
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.05, 0.9])
+def test_change_only_rounds_and_compaction_agree(spark, fraction):
+    lines = _random_graph(9, n=60, m=70)
+    for k in range(60, 90):
+        lines[k] = [k + 1]  # a chain, so some labels keep changing for many rounds
+    text = " ".join(",".join(str(x) for x in [a] + nb) for a, nb in lines.items())
+    adj = adjacency(spark, text)
+    arcs, verts = g.adjacency_to_edges(adj), g.adjacency_vertices(adj)
+    history = []
+    got = dict(rows(g.propagate_labels(arcs, verts, None, history=history, compact_fraction=fraction)))
+    assert got == _bfs_labels(lines, len(history))
+    assert dict(rows(g.propagate_labels(arcs, verts, 5, compact_fraction=fraction))) == _bfs_labels(lines, 5)
