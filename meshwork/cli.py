@@ -35,16 +35,15 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     from meshwork.session import build_session
-    from meshwork.sources.lines import text_lines
 
     spark = build_session(app_name=f"meshwork-{args.job}")
     if args.job == "multiply":
         from meshwork.plans.matrix_jobs import multiply_files
         multiply_files(spark, args.m_path, args.n_path, args.out_path, args.tuples, args.single_file)
     else:
-        from meshwork.plans.graph_jobs import component_report
-        component_report(spark, text_lines(spark, args.in_path), args.out_path, args.rounds,
-                         staging=args.staging_path, max_rounds=args.max_rounds)
+        from meshwork.plans.graph_jobs import component_report_files
+        component_report_files(spark, args.in_path, args.out_path, args.rounds,
+                               staging=args.staging_path, max_rounds=args.max_rounds)
     return 0
 
 

@@ -56,7 +56,13 @@ def arc_vertices(arcs: DataFrame) -> DataFrame:
 
 
 def init_labels(vertices: DataFrame) -> DataFrame:
-    """Each vertex in its own group: ``(id, component = id)``."""
+    """Each vertex in its own group: ``(id, component = id)``.
+
+    Takes vertices ``(id)`` or an adjacency table ``(id, neighbors)``, whose vertices are the ids
+    that own a line and the ids listed on one.
+    """
+    if "neighbors" in vertices.columns:
+        vertices = adjacency_vertices(vertices)
     return vertices.select("id", F.col("id").alias("component"))
 
 
@@ -353,3 +359,13 @@ def star_edges(memberships: DataFrame) -> DataFrame:
     return (skew.lookup_join(memberships, least, "group", how="inner")
             .filter(F.col("member") != F.col("_root"))
             .select(F.col("member").alias("src"), F.col("_root").alias("dst")))
+
+
+def propagate_adjacency(adj: DataFrame, rounds: int | None = 5, **options) -> DataFrame:
+    """``propagate_labels`` over an adjacency table ``(id, neighbors)``: arcs go to listed ids."""
+    return propagate_labels(adjacency_to_edges(adj), adjacency_vertices(adj), rounds, **options)
+
+
+def adjacency_components(adj: DataFrame, max_rounds: int = 100, **options) -> DataFrame:
+    """``connected_components`` over an adjacency table, every listed pair linked both ways."""
+    return connected_components(adjacency_to_edges(adj), adjacency_vertices(adj), max_rounds, **options)

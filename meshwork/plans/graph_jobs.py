@@ -200,6 +200,13 @@ def component_report(spark: SparkSession, lines: DataFrame, out_path: str, round
     return sinks.read_back_sizes(spark, out_path).select("component", "size")
 
 
+def component_report_files(spark: SparkSession, path: str, out_path: str, rounds: int | None = None,
+                           staging: str | None = None, max_rounds: int = 100) -> DataFrame:
+    """File-to-file component sizes from a folder of ``id,n1,n2,...`` text files."""
+    from meshwork.sources.lines import text_lines
+    return component_report(spark, text_lines(spark, path), out_path, rounds, staging, max_rounds)
+
+
 def _social_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir).filter(F.col("dataset") == SOCIAL)
     return distinct_lines(lines, ADJACENCY_LINE_KEY)

@@ -162,3 +162,10 @@ def test_change_only_rounds_and_compaction_agree(spark, fraction):
     got = dict(rows(g.propagate_labels(arcs, verts, None, history=history, compact_fraction=fraction)))
     assert got == _bfs_labels(lines, len(history))
     assert dict(rows(g.propagate_labels(arcs, verts, 5, compact_fraction=fraction))) == _bfs_labels(lines, 5)
+
+
+def test_adjacency_entry_points(spark):
+    adj = adjacency(spark, SMALL_GRAPH)
+    assert rows(g.init_labels(adj)) == [(v, v) for v in range(10)]
+    assert _sizes(dict(rows(g.propagate_adjacency(adj, 5)))) == {0: 3, 1: 7}
+    assert _sizes(dict(rows(g.adjacency_components(adj)))) == {0: 3, 1: 7}
