@@ -76,9 +76,13 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame | None
     """
     if hot is None:
         return left.join(right, key, how)
+    if how not in ("inner", "left"):
+        raise ValueError(f"grid_join supports inner and left joins, not {how!r}")
     left_spread = left_spread or [c for c in left.columns if c != key]
     right_spread = right_spread or [c for c in right.columns if c != key]
-    grid = F.broadcast(hot.select(key, _P, _Q))
+    # a left join keeps every left row once, so only the left side may be split
+    q = F.col(_Q) if how == "inner" else F.lit(1)
+    grid = F.broadcast(hot.select(key, _P, q.alias(_Q)))
 
     def side(df: DataFrame, own: str, other: str, own_bucket: str, other_bucket: str, spread: list[str]) -> DataFrame:
         own_n, other_n = F.col(own), F.col(other)

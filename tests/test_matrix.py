@@ -116,3 +116,14 @@ def test_profile_and_fanout(spark):
     assert (a.entries, a.null_values, a.cells, a.rows_used, a.cols_used, a.zero_cells) == (3, 1, 2, 2, 2, 1)
     fan = mx.top_fanout(mx.stored_matrix(cells, "A"), mx.stored_matrix(cells, "B"), 20).collect()
     assert [(r.rank, r.inner, r.a_entries, r.b_entries, r.terms) for r in fan] == [(1, 0, 2, 1, 2), (2, 2, 1, 2, 2)]
+
+
+def test_grid_left_join_never_duplicates_left_rows(spark):
+    left = spark.createDataFrame([(1, k) for k in range(12)] + [(2, 0)], "x bigint, a bigint")
+    right = spark.createDataFrame([(1, k) for k in range(5)], "x bigint, b bigint")
+    lc = left.groupBy("x").count().withColumnRenamed("count", "n")
+    rc = right.groupBy("x").count().withColumnRenamed("count", "n")
+    hot = skew.hot_keys_two_sided(lc, rc, "x", rows_per_task=4)
+    joined = skew.grid_join(left, right, "x", hot, "left")
+    assert joined.count() == 12 * 5 + 1
+    assert joined.filter("x = 2").count() == 1
