@@ -199,6 +199,8 @@ def pagerank(pairs: DataFrame, users: DataFrame, damping: float = 0.85, tol: flo
         skew.hot_keys_one_sided(out.withColumnRenamed("id", "src"), "src", "out", rows_per_task, max_hot_keys),
         "hubs", pinned=True))
     n = users.count()
+    if n == 0:
+        return spark.createDataFrame([], "id bigint, rank double")
     base = users.select("id").join(out, "id", "left").select("id", F.coalesce("out", F.lit(0)).alias("out"))
     dangling_mass = F.sum(F.when(F.col("out") == 0, F.col("rank")))
     ranks, m = stager.stage_observed(base.withColumn("rank", F.lit(1.0 / n)), "r-0", dangling=dangling_mass)

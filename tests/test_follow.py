@@ -92,3 +92,18 @@ def test_estimates_within_bounds(spark, data_root):
         lo = max(0, int((r.q - 0.001) * n) - 1)
         hi = min(n - 1, int((r.q + 0.001) * n) + 1)
         assert followers[lo] <= r.followers <= followers[hi]
+
+
+def test_empty_inputs_give_empty_results(spark):
+    from meshwork.operators import graph as g
+    from meshwork.operators import matrix as mx
+    edges = spark.createDataFrame([], "src bigint, dst bigint")
+    verts = spark.createDataFrame([], "id bigint")
+    cells = spark.createDataFrame([], "i bigint, j bigint, v double")
+    assert g.connected_components(edges, verts).count() == 0
+    assert g.propagate_labels(edges, verts, None).count() == 0
+    assert mx.matmul_chain(cells, cells, cells).count() == 0
+    assert fj.pagerank(edges, verts).count() == 0
+    assert fj.daily_growth(spark.createDataFrame([], ARC_SCHEMA)).count() == 0
+    lonely = spark.createDataFrame([(5,), (3,)], "id bigint")
+    assert sorted(map(tuple, g.connected_components(edges, lonely).collect())) == [(3, 3), (5, 5)]
