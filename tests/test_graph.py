@@ -2,7 +2,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import adjacency, rows
 from meshwork.operators import graph as g
