@@ -1,7 +1,8 @@
 """Command-line entry points for the file-to-file jobs.
 
-    spark-submit meshwork/cli.py multiply M_DIR N_DIR OUT_DIR [--tuples] [--single-file]
-    spark-submit meshwork/cli.py components IN_DIR STAGING_DIR OUT_DIR [--rounds 5]
+    python -m meshwork.cli multiply M_DIR N_DIR OUT_DIR [--tuples] [--single-file]
+    python -m meshwork.cli components IN_DIR STAGING_DIR OUT_DIR [--rounds 5]
+    spark-submit --py-files meshwork.zip meshwork/cli.py ...   (on a cluster)
 
 ``multiply`` reads ``i,j,v`` text files, fails on the first malformed line before writing, and
 writes the product as sorted ``i , j<TAB>,v`` lines (or ``(i,j,v)`` lines with ``--tuples``).
