@@ -16,8 +16,9 @@ Two label operators:
   large-star / small-star contraction (Kiveris et al., "Connected Components in MapReduce and
   Beyond", SoCC 2014), which needs O(log^2 n) rounds instead of one per hop of the diameter.
 
-Both loops stage each round under ``spark.checkpoint.dir`` and only move per-vertex rows and
-arcs; a hub's arcs are spread over several tasks by ``skew.grid_join``.
+Both loops write each round under ``spark.checkpoint.dir`` (propagation writes only the changed
+labels once few change) and only move per-vertex rows and arcs; a hub's arcs are spread over
+several tasks by ``skew.grid_join``.
 """
 
 from __future__ import annotations
@@ -68,7 +69,8 @@ def init_labels(vertices: DataFrame) -> DataFrame:
 
 def neighbor_messages(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each vertex's label sent along its arcs: ``(id = dst, component)``."""
-    return (arcs.join(labels.withColumnRenamed("id", "src"), "src")
+    return (skew.lookup_join(arcs.select("src", "dst"), labels.select(F.col("id").alias("src"), "component"),
+                             "src", how="inner")
             .select(F.col("dst").alias("id"), "component"))
 
 
