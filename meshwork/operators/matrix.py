@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meshwork.functions.text import positive_zero
 from meshwork.operators import skew
+from meshwork.operators.iterate import Stager
 
 MATRIX_SCHEMA = "i bigint, j bigint, v double"
 
@@ -100,28 +101,39 @@ def matmul_chain(*mats: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK,
     """Product of a chain of matrices; the result does not depend on the evaluation order.
 
     For three operands the pair with fewer partial products is multiplied first (a cheap
-    per-index count decides); longer chains are folded the same way, greedily.
+    per-index count decides); longer chains are folded the same way, greedily. Intermediate
+    products are written once under the shared working folder and read back, so the next
+    product's skew counts and its join do not compute them twice.
     """
     ops = list(mats)
     if not ops:
         raise ValueError("matmul_chain needs at least one matrix")
+    stager = None
     while len(ops) > 1:
         if len(ops) == 2:
             return matmul(ops[0], ops[1], rows_per_task, max_hot_keys)
         costs = [total_terms(ops[k], ops[k + 1]) for k in range(len(ops) - 1)]
         k = costs.index(min(costs))
-        ops[k:k + 2] = [matmul(ops[k], ops[k + 1], rows_per_task, max_hot_keys)]
+        if stager is None:
+            stager = Stager(ops[0].sparkSession, "chain", keep=len(ops))
+        ops[k:k + 2] = [stager.stage(matmul(ops[k], ops[k + 1], rows_per_task, max_hot_keys), pinned=True)]
     return ops[0]
 
 
 def matrix_power(m: DataFrame, k: int, rows_per_task: int = skew.ROWS_PER_TASK,
                  max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
-    """``m`` multiplied by itself ``k`` times (k >= 1), left to right."""
+    """``m`` multiplied by itself ``k`` times (k >= 1), left to right.
+
+    Intermediate powers are written once under the shared working folder and read back.
+    """
     if k < 1:
         raise ValueError("power must be at least 1")
     out = m
-    for _ in range(k - 1):
+    stager = Stager(m.sparkSession, "power", keep=k) if k > 2 else None
+    for step in range(k - 1):
         out = matmul(out, m, rows_per_task, max_hot_keys)
+        if stager is not None and step < k - 2:
+            out = stager.stage(out, pinned=True)
     return out
 
 
