@@ -32,7 +32,7 @@ HELD_OUT_FOLD, FOLDS = 2, 7
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
 CHUNK_TOKENS, CHUNK_DOCS = 1_000_000, 1 << 14
-PARTITION_TOKENS = 3_000_000
+PARTITION_TOKENS = 2_000_000
 _TRAINING = np.uint16(1 << 15)
 #: Columns for the numbers of pairs that occur once, twice and so on, up to the first full count.
 _LEVELS = [f"n{r}" for r in range(1, DISCOUNTED + 2)]
@@ -90,15 +90,28 @@ def _totals(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nda
     return keys[first], np.diff(first, append=len(keys)) if weights is None else np.add.reduceat(weights, first)
 
 
-_PACKED = {"doc_keys": np.int64, "words": np.uint64, "contexts": np.uint64, "pair_docs": np.uint16, "docs": np.uint16,
-           "times": np.uint32}
+_PACKED = {"doc_keys": np.int64, "words": np.uint64, "word_pairs": np.uint32, "contexts": np.uint64, "pair_docs": np.uint16,
+           "docs": np.uint16, "times": np.uint32}
+
+
+def _squeezed(values: np.ndarray, kind: type) -> bytes:
+    """An array as compressed bytes, behind its length."""
+    data = values.astype(kind).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _read(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    """What ``_squeezed`` packed."""
+    data = data.as_py()
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd"), kind)
 
 
 def _pack(partitions: int, frequent: np.ndarray):
     """Cuts texts into chunks and packs their word pairs by partition.
 
-    A row holds, for one chunk and partition, the distinct pairs (``words`` and ``contexts``), how
-    many documents have each, those documents' places in the chunk, and how often they have it.
+    A row holds, for one chunk and partition, the distinct words with their numbers of contexts,
+    the contexts, how many documents have each pair, those documents' places in the chunk, and how
+    often they have it.
     """
     schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in _PACKED]])
 
@@ -130,10 +143,11 @@ def _pack(partitions: int, frequent: np.ndarray):
                     triples, times = _totals(tokens[low:high])
                     pairs, pair_docs = _totals(triples >> np.uint64(14))
                     docs = (triples & np.uint64(CHUNK_DOCS - 1)).astype(np.uint16)
-                    rows.append((p, doc_keys[row[a]:row[b - 1] + 1], vocabulary[pairs >> np.uint64(21)],
-                                 vocabulary[pairs & np.uint64((1 << 21) - 1)], pair_docs, docs | marks[row[a] + docs], times))
+                    words, word_pairs = _totals(pairs >> np.uint64(21))
+                    rows.append((p, doc_keys[row[a]:row[b - 1] + 1], vocabulary[words], word_pairs, vocabulary[pairs & np.uint64((1 << 21) - 1)],
+                                 pair_docs, docs | marks[row[a] + docs], times))
                 yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *[
-                    pa.array([r[k].astype(t).tobytes() for r in rows], pa.binary()) for k, t in enumerate(_PACKED.values(), 1)]],
+                    pa.array([_squeezed(r[k], t) for r in rows], pa.binary()) for k, t in enumerate(_PACKED.values(), 1)]],
                     schema=schema)
                 a = b
 
@@ -160,14 +174,16 @@ def _weigh(total: int, types: int, word_discounts: np.ndarray, unseen_mass: floa
     """
 
     def weighed(table: pa.Table) -> pa.Table:
-        doc_keys, words, contexts, pair_docs, docs, times = (
-            [np.frombuffer(x.as_py(), t) for x in table.column(c)] for c, t in _PACKED.items())
+        doc_keys, words, word_pairs, contexts, pair_docs, docs, times = (
+            [_read(x, t) for x in table.column(c)] for c, t in _PACKED.items())
+        del table
         shift = np.cumsum([0, *map(len, doc_keys)])
-        place = np.concatenate([(d & ~_TRAINING) + s for d, s in zip(docs, shift)])
-        doc_keys, words, contexts, pair_docs, docs, times = map(
-            np.concatenate, (doc_keys, words, contexts, pair_docs, docs, times))
-        pair = np.repeat(np.arange(len(words)), pair_docs)
+        place = np.concatenate([(d & ~_TRAINING).astype(np.int32) + np.int32(s) for d, s in zip(docs, shift)])
+        doc_keys, contexts, docs, times = map(np.concatenate, (doc_keys, contexts, docs, times))
+        words = np.repeat(np.concatenate(words), np.concatenate(word_pairs))
+        pair = np.repeat(np.arange(len(words), dtype=np.int32), np.concatenate(pair_docs))
         met = np.bincount(pair, weights=np.where(docs & _TRAINING, times, 0)).astype(np.int64)
+        del docs, word_pairs, pair_docs
 
         keys = splitmix(words) ^ contexts
         known_pairs, pair_counts = _totals(keys, met)
@@ -177,6 +193,7 @@ def _weigh(total: int, types: int, word_discounts: np.ndarray, unseen_mass: floa
         for word, n in frequent.items():
             word_counts[known_words == np.uint64(word)] = n
         word_count = word_counts[np.searchsorted(known_words, words)]
+        del keys, met
 
         chance = np.where(word_count > 0, word_discounts[np.where(word_count > DISCOUNTED, 0, word_count)] * word_count / (total + 1),
                           unseen_mass)
@@ -196,7 +213,7 @@ def _weigh(total: int, types: int, word_discounts: np.ndarray, unseen_mass: floa
                           times=times[unseen]))
 
         single = np.zeros(len(known_pairs), np.int64)
-        single[at_pair] = np.arange(len(keys))
+        single[at_pair] = np.arange(len(words))
         single = single[pair_counts > 0]
         single = single[np.argsort(contexts[single])]
         if len(single):
