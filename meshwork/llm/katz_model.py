@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwork.llm.word_hashes import splitmix, word_hashes
+from meshwork.llm.word_hashes import splitmix, text_bytes, word_hashes
 from meshwork.operators.iterate import Stager
 
 HELD_OUT_FOLD, FOLDS = 2, 7
@@ -32,7 +32,9 @@ HELD_OUT_FOLD, FOLDS = 2, 7
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
 CHUNK_TOKENS, CHUNK_DOCS = 1_000_000, 1 << 14
-PARTITION_TOKENS = 2_000_000
+PARTITION_TOKENS = 1_500_000
+#: Bytes of text whose tokens are held at once, unless one text is longer.
+SLICE_BYTES = 6_000_000
 _TRAINING = np.uint16(1 << 15)
 #: Columns for the numbers of pairs that occur once, twice and so on, up to the first full count.
 _LEVELS = [f"n{r}" for r in range(1, DISCOUNTED + 2)]
@@ -71,8 +73,19 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return current, before, np.repeat(np.arange(len(at) - 1), np.diff(at) + 1)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of bounded text size; the text is the last column."""
     for batch in batches:
+        ends = text_bytes(batch.column(batch.num_columns - 1))[1]
+        a = 0
+        while a < len(batch):
+            b = max(a + 1, int(np.searchsorted(ends, ends[a] + SLICE_BYTES, side="right")) - 1)
+            yield batch.slice(a, b - a)
+            a = b
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         words, counts = _totals(tokens_of(batch.column(0))[0])
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
@@ -116,7 +129,7 @@ def _pack(partitions: int, frequent: np.ndarray):
     schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in _PACKED]])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             doc_keys = batch.column(0).to_numpy(zero_copy_only=False)
             marks = np.where(np.asarray(batch.column(1)).astype(bool), _TRAINING, np.uint16(0))
             current, before, row = tokens_of(batch.column(2))
