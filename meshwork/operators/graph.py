@@ -16,8 +16,7 @@ Two label operators:
   large-star / small-star contraction (Kiveris et al., "Connected Components in MapReduce and
   Beyond", SoCC 2014), which needs O(log^2 n) rounds instead of one per hop of the diameter.
 
-Both loops write each round under ``spark.checkpoint.dir`` (propagation writes only the changed
-labels once few change) and only move per-vertex rows and arcs; a hub's arcs are spread over
+Both loops write each round under ``spark.checkpoint.dir`` and only move per-vertex rows and arcs; a hub's arcs are spread over
 several tasks by ``skew.grid_join``.
 """
 
@@ -105,12 +104,11 @@ def label_graph(adj: DataFrame, labels: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- bounded propagation
 
 
-def _one_sided_hot(counts: DataFrame, key: str, count_col: str, rows_per_task: int, max_hot_keys: int) -> DataFrame:
-    return skew.hot_keys_one_sided(counts, key, count_col, rows_per_task, max_hot_keys)
+def _one_sided_hot(counts: DataFrame, key: str, count_col: str, rows_per_task: int) -> DataFrame:
+    return skew.hot_keys_one_sided(counts, key, count_col, rows_per_task)
 
 
-def propagation_arcs(arcs: DataFrame, stager: Stager, rows_per_task: int = skew.ROWS_PER_TASK,
-                     max_hot_keys: int = skew.MAX_HOT_KEYS) -> tuple[DataFrame, DataFrame]:
+def propagation_arcs(arcs: DataFrame, stager: Stager, rows_per_task: int = skew.ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
     """Loop-invariant part of propagation: distinct non-loop arcs (staged) and the hub-source table.
 
     Repeated arcs and self-loops cannot lower a minimum, so they are dropped once here.
@@ -118,7 +116,7 @@ def propagation_arcs(arcs: DataFrame, stager: Stager, rows_per_task: int = skew.
     clean = arcs.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     arcs_t = stager.stage(clean, "arcs", pinned=True)
     out_deg = arcs_t.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    hot = stager.stage(_one_sided_hot(out_deg, "src", "n", rows_per_task, max_hot_keys), "hubs", pinned=True)
+    hot = stager.stage(_one_sided_hot(out_deg, "src", "n", rows_per_task), "hubs", pinned=True)
     return arcs_t, skew.nonempty_or_none(hot)
 
 
@@ -143,93 +141,41 @@ def initial_round_labels(vertices: DataFrame) -> DataFrame:
     return init_labels(vertices).withColumn("active", F.lit(True))
 
 
-def _current_labels(base: DataFrame, changes: list[DataFrame]) -> DataFrame:
-    """Labels only fall, so a vertex's current label is the least over the base and its changes."""
-    if not changes:
-        return base.select("id", "component")
-    out = base.select("id", "component")
-    for delta in changes:
-        out = out.unionByName(delta.select("id", "component"))
-    return out.groupBy("id").agg(F.min("component").alias("component"))
-
-
 def propagate_labels(arcs: DataFrame, vertices: DataFrame, rounds: int | None = 5, *,
-                     rows_per_task: int = skew.ROWS_PER_TASK, max_hot_keys: int = skew.MAX_HOT_KEYS,
-                     history: list | None = None, stage_dir: str | None = None,
-                     compact_fraction: float = 0.25) -> DataFrame:
+                     rows_per_task: int = skew.ROWS_PER_TASK, history: list | None = None,
+                     stage_dir: str | None = None) -> DataFrame:
     """Synchronous min-label propagation along directed arcs.
 
     Every vertex starts with its own id; in each round it takes the least of its label and the
-    labels of vertices with an arc to it. ``rounds=None`` runs to the fixed point. Only vertices
-    whose label changed in the previous round send, which gives the same labels as every vertex
-    sending every round, and the loop stops early once nothing changes. ``history``, if given,
-    receives ``(round, changed)`` for each round run, including the final round with no change
-    when the fixed point is reached.
-
-    While a round changes more than ``compact_fraction`` of the labels, it rewrites the whole
-    label table (one job). After that a round writes only the labels that changed: the current
-    labels are a base table plus those change tables (labels only fall, so the least value
-    wins), folded into a new base once they add up to ``compact_fraction`` of the vertices.
-    The long tail of rounds on a chain therefore costs a scan, not a rewrite, of the labels. Round tables go
-    under ``stage_dir`` (default: the shared working folder).
+    labels of vertices with an arc to it. ``rounds=0`` leaves every vertex its own id and
+    ``rounds=None`` runs to the fixed point. Only vertices whose label changed in the previous
+    round send, which gives the same labels as every vertex sending every round, and the loop
+    stops early once nothing changes. ``history``, if given, receives ``(round, changed)`` for
+    each round run, including the final round with no change when the fixed point is reached.
+    Round tables go under ``stage_dir`` (default: the shared working folder).
     """
+    if rounds == 0:
+        return init_labels(vertices)
     spark = arcs.sparkSession
     checkpoint_root(spark)
     stager = Stager(spark, "propagate", keep=3, base=stage_dir)
-    arcs_t, hot = propagation_arcs(arcs, stager, rows_per_task, max_hot_keys)
-    labels, m = stager.stage_observed(initial_round_labels(vertices), "labels-0", n=F.count(F.lit(1)))
-    n_vertices = max(int(m["n"] or 0), 1)
+    arcs_t, hot = propagation_arcs(arcs, stager, rows_per_task)
+    labels = stager.stage(initial_round_labels(vertices), "labels-0")
     r = 0
-    # while many labels change, each round rewrites the whole table (one job)
     while rounds is None or r < rounds:
         r += 1
         labels, m = stager.stage_observed(propagation_round(arcs_t, hot, labels), f"labels-{r}",
                                           changed=F.count_if("active"))
         changed = int(m["changed"] or 0)
-        if history is not None:
-            history.append((r, changed))
-        if changed == 0 or changed <= compact_fraction * n_vertices:
-            break
-    if changed == 0 or (rounds is not None and r >= rounds):
-        return labels.select("id", "component")
-    # few labels change from here on: write only the changes
-    base = stager.stage(labels.select("id", "component"), f"base-{r}", pinned=True)
-    base_path = stager.last_path
-    senders = labels.filter("active").select("id", "component")
-    changes: list[DataFrame] = []
-    change_paths: list[str] = []
-    pending = 0
-    while rounds is None or r < rounds:
-        r += 1
-        msgs = (skew.grid_join(arcs_t, senders.select(F.col("id").alias("src"), "component"), "src", hot, "inner",
-                               left_spread=["dst"], right_spread=["component"])
-                .groupBy("dst").agg(F.min("component").alias("_m")))
-        current = _current_labels(base, changes)
-        recipients = current.join(msgs, current["id"] == msgs["dst"])
-        delta = recipients.filter(F.col("_m") < F.col("component")).select("id", F.col("_m").alias("component"))
-        delta, m = stager.stage_observed(delta, f"changes-{r}", pinned=True, changed=F.count(F.lit(1)))
-        changed = int(m["changed"] or 0)
         if history is not None:
             history.append((r, changed))
         if changed == 0:
-            stager.release(stager.last_path)
             break
-        changes.append(delta)
-        change_paths.append(stager.last_path)
-        senders = delta
-        pending += changed
-        if pending > compact_fraction * n_vertices:
-            new_base = stager.stage(_current_labels(base, changes), f"base-{r}", pinned=True)
-            for path in [base_path] + change_paths[:-1]:
-                stager.release(path)
-            base, base_path = new_base, stager.last_path
-            changes, change_paths, pending = [], change_paths[-1:], 0
-    return _current_labels(base, changes)
+    return labels.select("id", "component")
 
 
 def propagate_over_groups(memberships: DataFrame, vertices: DataFrame, rounds: int = 5, *,
-                          rows_per_task: int = skew.ROWS_PER_TASK,
-                          max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+                          rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """Min-label propagation on the graph linking every two members of a group.
 
     ``memberships`` is ``(group, member)``. One round equals one round on the graph with an
@@ -243,10 +189,10 @@ def propagate_over_groups(memberships: DataFrame, vertices: DataFrame, rounds: i
     mem = stager.stage(memberships.select("group", "member").distinct(), "members", pinned=True)
     by_member = mem.groupBy("member").agg(F.count(F.lit(1)).alias("n"))
     by_group = mem.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
-    hot_member = stager.stage(_one_sided_hot(by_member, "member", "n", rows_per_task, max_hot_keys),
+    hot_member = stager.stage(_one_sided_hot(by_member, "member", "n", rows_per_task),
                               "member-hubs", pinned=True)
     hot_member = skew.nonempty_or_none(hot_member)
-    hot_group = stager.stage(_one_sided_hot(by_group, "group", "n", rows_per_task, max_hot_keys),
+    hot_group = stager.stage(_one_sided_hot(by_group, "group", "n", rows_per_task),
                              "group-hubs", pinned=True)
     hot_group = skew.nonempty_or_none(hot_group)
     labels = stager.stage(initial_round_labels(vertices), "labels-0")
@@ -289,7 +235,7 @@ def _star_stats(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100, *,
-                         rows_per_task: int = skew.ROWS_PER_TASK, max_hot_keys: int = skew.MAX_HOT_KEYS,
+                         rows_per_task: int = skew.ROWS_PER_TASK,
                          rounds_run: list | None = None, stage_dir: str | None = None) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
 
@@ -323,7 +269,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         hot_b = None
         if (check["big_large"] or 0) > rows_per_task:
             hot_b = _one_sided_hot(st.select(F.col("x").alias("b"), "n_large"), "b", "n_large",
-                                   rows_per_task, max_hot_keys)
+                                   rows_per_task)
         mins = st.filter(F.col("m").isNotNull()).select(F.col("x").alias("b"), F.col("m"))
         # kept in memory for this round only; a lost block is recomputed from the last round table
         e = (skew.grid_join(e, mins, "b", hot_b, "left", left_spread=["a"], right_spread=["m"])
@@ -336,7 +282,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
                .persist(StorageLevel.MEMORY_AND_DISK))
         hot_a = None
         if (check["big_small"] or 0) > rows_per_task:
-            hot_a = skew.nonempty_or_none(_one_sided_hot(st2, "a", "n", rows_per_task, max_hot_keys))
+            hot_a = skew.nonempty_or_none(_one_sided_hot(st2, "a", "n", rows_per_task))
         spokes = (skew.grid_join(e, st2.select("a", "m"), "a", hot_a, "inner",
                                  left_spread=["b"], right_spread=["m"])
                   .filter(F.col("b") != F.col("m"))

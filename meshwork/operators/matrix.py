@@ -40,24 +40,23 @@ def inner_fanout(m: DataFrame, n: DataFrame) -> DataFrame:
     return a.join(b, "inner").withColumn("terms", F.col("a_entries") * F.col("b_entries"))
 
 
-def _joined_terms(m: DataFrame, n: DataFrame, rows_per_task: int, max_hot_keys: int) -> DataFrame:
+def _joined_terms(m: DataFrame, n: DataFrame, rows_per_task: int) -> DataFrame:
     left = m.select(F.col("i"), F.col("j").alias("_x"), F.col("v").alias("_mv"))
     right = n.select(F.col("i").alias("_x"), F.col("j").alias("_k"), F.col("v").alias("_nv"))
     left_counts = left.groupBy("_x").agg(F.count(F.lit(1)).alias("n"))
     right_counts = right.groupBy("_x").agg(F.count(F.lit(1)).alias("n"))
-    hot = skew.hot_keys_two_sided(left_counts, right_counts, "_x", rows_per_task, max_hot_keys)
+    hot = skew.hot_keys_two_sided(left_counts, right_counts, "_x", rows_per_task)
     return skew.grid_join(left, right, "_x", hot, "inner",
                           left_spread=["i", "_mv"], right_spread=["_k", "_nv"])
 
 
-def partial_products(m: DataFrame, n: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK,
-                     max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+def partial_products(m: DataFrame, n: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """Every term ``m[i,x] * n[x,j]`` of the product, one row per pair of entries sharing x.
 
     A many-to-many equi-join on the inner index. Inner indices whose pair count exceeds
     ``rows_per_task`` are spread over several tasks (see ``skew.grid_join``).
     """
-    t = _joined_terms(m, n, rows_per_task, max_hot_keys)
+    t = _joined_terms(m, n, rows_per_task)
     return t.select("i", F.col("_k").alias("j"), (F.col("_mv") * F.col("_nv")).alias("v"))
 
 
@@ -72,20 +71,18 @@ def sort_row_major(m: DataFrame) -> DataFrame:
     return m.orderBy("i", "j")
 
 
-def matmul(m: DataFrame, n: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK,
-           max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+def matmul(m: DataFrame, n: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """Sparse product ``C[i,j] = sum_x m[i,x] * n[x,j]`` over coordinate tables.
 
     One join on the inner index and one aggregation by output cell. Spark aggregates each
     task's terms before the shuffle (partial aggregation), so only partial cell sums move.
     """
-    return sum_cells(partial_products(m, n, rows_per_task, max_hot_keys))
+    return sum_cells(partial_products(m, n, rows_per_task))
 
 
-def product_terms(m: DataFrame, n: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK,
-                  max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+def product_terms(m: DataFrame, n: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """Product cells with their term counts: ``(i, j, v, terms)``."""
-    return (partial_products(m, n, rows_per_task, max_hot_keys)
+    return (partial_products(m, n, rows_per_task)
             .groupBy("i", "j").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("terms"))
             .select("i", "j", positive_zero(F.col("v")).alias("v"), "terms"))
 
@@ -96,8 +93,7 @@ def total_terms(m: DataFrame, n: DataFrame) -> int:
     return int(row["t"] or 0)
 
 
-def matmul_chain(*mats: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK,
-                 max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+def matmul_chain(*mats: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """Product of a chain of matrices; the result does not depend on the evaluation order.
 
     For three operands the pair with fewer partial products is multiplied first (a cheap
@@ -111,17 +107,16 @@ def matmul_chain(*mats: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK,
     stager = None
     while len(ops) > 1:
         if len(ops) == 2:
-            return matmul(ops[0], ops[1], rows_per_task, max_hot_keys)
+            return matmul(ops[0], ops[1], rows_per_task)
         costs = [total_terms(ops[k], ops[k + 1]) for k in range(len(ops) - 1)]
         k = costs.index(min(costs))
         if stager is None:
             stager = Stager(ops[0].sparkSession, "chain", keep=len(ops))
-        ops[k:k + 2] = [stager.stage(matmul(ops[k], ops[k + 1], rows_per_task, max_hot_keys), pinned=True)]
+        ops[k:k + 2] = [stager.stage(matmul(ops[k], ops[k + 1], rows_per_task), pinned=True)]
     return ops[0]
 
 
-def matrix_power(m: DataFrame, k: int, rows_per_task: int = skew.ROWS_PER_TASK,
-                 max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+def matrix_power(m: DataFrame, k: int, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """``m`` multiplied by itself ``k`` times (k >= 1), left to right.
 
     Intermediate powers are written once under the shared working folder and read back.
@@ -131,25 +126,25 @@ def matrix_power(m: DataFrame, k: int, rows_per_task: int = skew.ROWS_PER_TASK,
     out = m
     stager = Stager(m.sparkSession, "power", keep=k) if k > 2 else None
     for step in range(k - 1):
-        out = matmul(out, m, rows_per_task, max_hot_keys)
+        out = matmul(out, m, rows_per_task)
         if stager is not None and step < k - 2:
             out = stager.stage(out, pinned=True)
     return out
 
 
-def gram(m: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK, max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+def gram(m: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """``m^T m``: weights between columns of ``m`` that share a row (symmetric)."""
-    return matmul(transpose(m), m, rows_per_task, max_hot_keys)
+    return matmul(transpose(m), m, rows_per_task)
 
 
 def approx_product_cells(m: DataFrame, n: DataFrame, rsd: float = 0.01,
-                         rows_per_task: int = skew.ROWS_PER_TASK, max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+                         rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """Estimate of the number of cells of ``m x n`` without building or shuffling the terms.
 
     The join streams ``(i, j)`` pairs straight into HyperLogLog sketches inside each task; only
     the sketches are shuffled. ``rsd`` is the target relative standard deviation.
     """
-    t = _joined_terms(m, n, rows_per_task, max_hot_keys)
+    t = _joined_terms(m, n, rows_per_task)
     return t.agg(F.approx_count_distinct(F.struct("i", "_k"), rsd=rsd).cast("double").alias("cells"))
 
 
@@ -165,10 +160,9 @@ def top_fanout(m: DataFrame, n: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "inner", "a_entries", "b_entries", "terms")
 
 
-def cancelled_cells(m: DataFrame, n: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK,
-                    max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+def cancelled_cells(m: DataFrame, n: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """Cells of ``m x n`` that exist but sum exactly to zero: ``(i, j, terms)``."""
-    return (product_terms(m, n, rows_per_task, max_hot_keys)
+    return (product_terms(m, n, rows_per_task)
             .filter(F.col("v") == 0).select("i", "j", "terms"))
 
 

@@ -8,9 +8,9 @@ the rows of a hot key on the left are spread over ``p`` buckets and those on the
 over ``p * q`` tasks and every pair is still produced exactly once.
 
 Hot keys come from per-key counts that the callers compute anyway (partial aggregation makes
-those cheap even for hot keys). The hot-key table is capped at the heaviest ``max_hot_keys``
-keys, so it is broadcast with a proven size bound; keys beyond the cap join unsplit, which
-is still exact, and adaptive execution's skew handling covers them.
+those cheap even for hot keys). A key is hot when it exceeds both what one task should handle and
+an average shuffle partition. Fewer keys than shuffle partitions can do so, which bounds the
+hot-key table that is broadcast; every other key is smaller than an average partition.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Pairs one task should produce for a split key, and the most keys split at once.
+# Pairs one task should produce for a split key.
 ROWS_PER_TASK = 2_000_000
-MAX_HOT_KEYS = 100_000
 
 _P, _Q, _R, _C = "_grid_p", "_grid_q", "_grid_r", "_grid_c"
 
@@ -29,33 +28,35 @@ def _ceil_div(a: Column, b: int | Column) -> Column:
     return F.ceil(a.cast("double") / F.lit(b) if isinstance(b, int) else a.cast("double") / b).cast("int")
 
 
+def _above_average(counts: DataFrame, count: str, rows_per_task: int) -> DataFrame:
+    """Rows whose count exceeds one task's share and an average shuffle partition."""
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    average = counts.select(F.sum(count).cast("double") / partitions).scalar()
+    return counts.filter((F.col(count) > rows_per_task) & (F.col(count) > average))
+
+
 def hot_keys_one_sided(counts: DataFrame, key: str, count_col: str,
-                       rows_per_task: int = ROWS_PER_TASK, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                       rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Hot-key table for a join of a many-rows-per-key side with a one-row-per-key side.
 
-    ``counts`` holds ``key`` and the row count of the many side; keys above ``rows_per_task``
+    ``counts`` holds ``key`` and the row count of the many side; hot keys
     are split into ``ceil(count / rows_per_task)`` buckets on the left (many) side.
     """
-    hot = (counts.filter(F.col(count_col) > rows_per_task)
-           .orderBy(F.col(count_col).desc(), F.col(key))
-           .limit(max_hot_keys))
+    hot = _above_average(counts, count_col, rows_per_task)
     return hot.select(F.col(key), _ceil_div(F.col(count_col), rows_per_task).alias(_P), F.lit(1).alias(_Q))
 
 
 def hot_keys_two_sided(left_counts: DataFrame, right_counts: DataFrame, key: str,
-                       rows_per_task: int = ROWS_PER_TASK, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                       rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Hot-key table for a many-to-many join from both sides' per-key row counts.
 
-    ``left_counts`` and ``right_counts`` hold ``key`` and ``n``. A key whose ``a * b`` pairs
-    exceed ``rows_per_task`` gets a ``p x q`` grid with ``p * q >= a * b / rows_per_task``,
+    ``left_counts`` and ``right_counts`` hold ``key`` and ``n``. A hot key with ``a * b`` pairs gets a ``p x q`` grid with ``p * q >= a * b / rows_per_task``,
     shaped so that both sides are replicated about equally (``p / q ~ a / b``).
     """
     both = (left_counts.withColumnRenamed("n", "_a")
             .join(right_counts.withColumnRenamed("n", "_b"), key)
-            .withColumn("_pairs", F.col("_a") * F.col("_b"))
-            .filter(F.col("_pairs") > rows_per_task)
-            .orderBy(F.col("_pairs").desc(), F.col(key))
-            .limit(max_hot_keys))
+            .withColumn("_pairs", F.col("_a") * F.col("_b")))
+    both = _above_average(both, "_pairs", rows_per_task)
     cells = F.ceil(F.col("_pairs").cast("double") / F.lit(rows_per_task))
     p = F.least(F.col("_a"), F.greatest(F.lit(1), F.ceil(F.sqrt(cells * F.col("_a") / F.col("_b"))))).cast("int")
     return (both.withColumn(_P, p)
@@ -107,7 +108,7 @@ def nonempty_or_none(hot: DataFrame) -> DataFrame | None:
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "left",
-                rows_per_task: int = ROWS_PER_TASK, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Join many ``facts`` rows per key to a ``table`` with at most one row per key, skew-safe.
 
     The keys holding more than ``rows_per_task`` facts (counted with a partial aggregation of
@@ -116,5 +117,5 @@ def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "left",
     label or a celebrity account.
     """
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys_one_sided(counts, key, "_n", rows_per_task, max_hot_keys)
+    hot = hot_keys_one_sided(counts, key, "_n", rows_per_task)
     return grid_join(facts, table, key, hot, how)

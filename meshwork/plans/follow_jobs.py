@@ -179,8 +179,7 @@ def approx_follower_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
 
 
 def pagerank(pairs: DataFrame, users: DataFrame, damping: float = 0.85, tol: float = 1e-5,
-             max_iter: int = 300, rows_per_task: int = skew.ROWS_PER_TASK,
-             max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+             max_iter: int = 300, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """PageRank by iterated sparse matrix-vector products: ``(id, rank)``.
 
     Solves ``r(v) = (1-d)/N + d * (sum_{u->v} r(u)/out(u) + D/N)``, where ``D`` is the rank held
@@ -188,7 +187,7 @@ def pagerank(pairs: DataFrame, users: DataFrame, damping: float = 0.85, tol: flo
     vector and one aggregation by target; the dangling mass ``D`` and the largest relative
     change are gathered while the new vector is written, so an iteration is a single job.
     Stops when no rank moves by more than ``tol`` of itself; the remaining error is then about
-    ``tol * d / (1 - d)`` relative.
+    ``tol * d / (1 - d)`` relative. Raises ``NotConvergedError`` after ``max_iter`` iterations.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
@@ -196,7 +195,7 @@ def pagerank(pairs: DataFrame, users: DataFrame, damping: float = 0.85, tol: flo
     arcs = stager.stage(pairs.select("src", "dst").distinct(), "arcs", pinned=True)
     out = arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     hot = skew.nonempty_or_none(stager.stage(
-        skew.hot_keys_one_sided(out.withColumnRenamed("id", "src"), "src", "out", rows_per_task, max_hot_keys),
+        skew.hot_keys_one_sided(out.withColumnRenamed("id", "src"), "src", "out", rows_per_task),
         "hubs", pinned=True))
     n = users.count()
     if n == 0:
@@ -215,8 +214,8 @@ def pagerank(pairs: DataFrame, users: DataFrame, damping: float = 0.85, tol: flo
         ranks, m = stager.stage_observed(nxt, f"r-{it}", dangling=dangling_mass,
                                          change=F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")))
         if float(m["change"] or 0.0) <= tol:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise g.NotConvergedError(f"PageRank did not settle within {max_iter} iterations")
 
 
 def follow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from meshwork.operators import graph as g
 from meshwork.operators.iterate import Stager
-from meshwork.plans.stages import completed_attempt, run_stage
+from meshwork.plans.load_jobs import append_new
+from meshwork.plans.stages import completed_attempt, run_stage, written_once
 from meshwork.session import path_exists, work_path
 from meshwork.sources import sinks
 from meshwork.sources.lines import (ADJACENCY_LINE_KEY, adjacency_from_lines, distinct_lines,
@@ -92,13 +93,26 @@ def one_way_arcs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fwd.join(rev, ["src", "dst"], "left_anti")
 
 
+def first_round_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels after one round: the least of a vertex's own id and the ids that list it."""
+    _, arcs, vertices = _graph(spark, tables_dir)
+    labels = g.init_labels(vertices)
+    return g.min_label(labels, g.neighbor_messages(arcs, labels))
+
+
+def second_round_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What vertices send after one round: their label, once for every neighbor they list."""
+    _, arcs, _ = _graph(spark, tables_dir)
+    return g.neighbor_messages(arcs, first_round_labels(spark, tables_dir))
+
+
 def neighbors_without_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids listed as neighbors that own no valid line, with the number of distinct ids listing them."""
     adj, arcs, _ = _graph(spark, tables_dir)
     owners = adj.select("id").distinct()
     listed = arcs.select(F.col("dst").alias("id"), F.col("src")).distinct()
-    return (listed.join(owners, "id", "left_anti")
-            .groupBy("id").agg(F.count(F.lit(1)).alias("listed_by")))
+    # counted first, so that a much listed id is one row in the join
+    return listed.groupBy("id").agg(F.count(F.lit(1)).alias("listed_by")).join(owners, "id", "left_anti")
 
 
 def repeated_vertex_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +180,7 @@ def merge_adjacency_into(spark: SparkSession, new_lines: DataFrame, table_path:
     target = next_version_path(spark, table_path)
     merged.write.mode("errorifexists").parquet(target)
     _, bad = split_adjacency_lines(new_lines)
-    bad.write.mode("append").parquet(quarantine_path)
+    append_new(spark, bad, quarantine_path, ADJACENCY_LINE_KEY)
     return spark.read.parquet(target)
 
 
@@ -232,7 +246,7 @@ def resumable_five_round_report(spark: SparkSession, lines: DataFrame, staging:
 
     Started again with the same ``staging`` folder after a stop, it continues from the highest
     completed snapshot (incomplete ones are ignored) and writes the same sizes as an
-    uninterrupted run.
+    uninterrupted run, in a folder of its own under ``out_path``.
     """
     adj = adjacency_from_lines(lines, strict=True)
     arcs, vertices = g.adjacency_to_edges(adj), g.adjacency_vertices(adj)
@@ -249,9 +263,9 @@ def resumable_five_round_report(spark: SparkSession, lines: DataFrame, staging:
     for r in range(start + 1, rounds + 1):
         nxt = g.propagation_round(arcs_t, hot, labels)
         labels = spark.read.parquet(run_stage(spark, nxt, staging, f"labels-r{r:03d}"))
-    if not path_exists(spark, out_path):
-        sinks.write_component_sizes(g.component_sizes(labels.select("id", "component")), out_path)
-    return sinks.read_back_sizes(spark, out_path).select("component", "size")
+    sizes = g.component_sizes(labels.select("id", "component"))
+    written = written_once(spark, lambda folder: sinks.write_component_sizes(sizes, folder), out_path, staging)
+    return sinks.read_back_sizes(spark, written).select("component", "size")
 
 
 def resumable_report(spark: SparkSession, tables_dir: str, staging: str | None = None,

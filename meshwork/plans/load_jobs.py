@@ -20,9 +20,12 @@ from meshwork.sources.tables import read_table
 
 
 def append_new(spark: SparkSession, rows: DataFrame, table_path: str, key: list[str]) -> None:
-    """Append the rows whose ``key`` is not yet in the table at ``table_path``."""
+    """Append the rows whose ``key`` is not yet in the table at ``table_path``.
+
+    A folder that a stopped first load left without any rows counts as an empty table.
+    """
     if path_exists(spark, table_path):
-        rows = rows.join(spark.read.parquet(table_path).select(*key), key, "left_anti")
+        rows = rows.join(spark.read.schema(rows.schema).parquet(table_path).select(*key), key, "left_anti")
     rows.write.mode("append").parquet(table_path)
 
 
@@ -83,7 +86,9 @@ def merge_into_cell_store(spark: SparkSession, lines: DataFrame, store_path: str
     versions = committed_versions(spark, cells_base)
     current = versions[-1][0] if versions else -1
     cells = spark.read.parquet(versions[-1][1]) if versions else None
-    registry = [path for v, path in committed_versions(spark, loaded_base) if v <= current]
+    # lines count as loaded only if their load also committed its cells
+    merged_loads = {v for v, _ in versions}
+    registry = [path for v, path in committed_versions(spark, loaded_base) if v in merged_loads]
     if registry:
         good = good.join(spark.read.parquet(*registry), MATRIX_LINE_KEY, "left_anti")
     delta = good.groupBy("matrix", "i", "j").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("lines"))

@@ -20,8 +20,8 @@ from meshwork.sources import sinks
 from meshwork.sources.lines import (MATRIX_LINE_KEY, check_matrix_lines, distinct_lines, matrix_from_lines,
                                     split_matrix_lines)
 from meshwork.sources.tables import read_table
-from meshwork.plans.stages import completed_attempt, run_stage
-from meshwork.session import path_exists, work_path
+from meshwork.plans.stages import completed_attempt, run_stage, written_once
+from meshwork.session import work_path
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,13 +192,13 @@ def multiply_lines_resumable(spark: SparkSession, m_lines: DataFrame, n_lines: D
     """Two-stage product: stage the partial products, then sum them and write sorted lines.
 
     Started again with the same ``staging`` folder after a stop, a completed first stage is
-    reused and an incomplete one is redone, so no term is lost or counted twice.
+    reused and an incomplete one is redone, so no term is lost or counted twice. The lines go to
+    a folder of their own under ``out_path``.
     """
     terms_path = stage_partial_products(spark, m_lines, n_lines, staging)
     product = mx.sum_cells(spark.read.parquet(terms_path))
-    if not path_exists(spark, out_path):
-        sinks.write_matrix(product, out_path)
-    return sinks.read_back_sorted_matrix(spark, out_path).select("i", "j", "v")
+    written = written_once(spark, lambda folder: sinks.write_matrix(product, folder), out_path, staging)
+    return sinks.read_back_sorted_matrix(spark, written).select("i", "j", "v")
 
 
 def multiply_matrix_lines_resumable(spark: SparkSession, tables_dir: str, staging: str | None = None,

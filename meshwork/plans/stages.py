@@ -8,6 +8,8 @@ that later runs ignore (and never delete).
 from __future__ import annotations
 
 import uuid
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,19 @@ def run_stage(spark: SparkSession, df: DataFrame, staging: str, stage: str) -> s
     df.write.mode("errorifexists").parquet(folder)
     write_marker(spark, f"{folder}/{STAGE_MARKER}")
     return folder
+
+
+def written_once(spark: SparkSession, write: Callable[[str], None], out_path: str, staging: str) -> str:
+    """Write a job's result under ``out_path`` unless a complete one is there; returns its folder.
+
+    Every attempt has its own folder, named after the job's ``staging`` folder, so a restart
+    neither takes a half-written result for a whole one nor that of another job for its own.
+    """
+    name = f"result-{zlib.crc32(staging.encode()):08x}"
+    done = completed_attempt(spark, out_path, name)
+    if done:
+        return done
+    folder = f"{out_path}/{name}-{uuid.uuid4().hex[:12]}"
+    write(folder)
+    write_marker(spark, f"{folder}/{STAGE_MARKER}")
+    return folder

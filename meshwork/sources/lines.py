@@ -63,6 +63,21 @@ def check_matrix_lines(*line_sets: DataFrame) -> None:
         _first_invalid(parse_matrix_lines(lines), "_entry")
 
 
+def _line_number(spark: SparkSession, file: str, line: str) -> int:
+    """Number of the first such line in a text file, which is read by itself."""
+    rows = spark.read.text(file).select(
+        "value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    blocks = rows.groupBy("block").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"),
+        F.min(F.when(F.col("value") == line, F.col("at"))).alias("found")).orderBy("block").collect()
+    before = 0
+    for block in blocks:
+        if block["found"] is not None:
+            return before + block["found"] - block["first"] + 1
+        before += block["lines"]
+    raise InvalidLineError(f"line not found in {file}: {line!r}")
+
+
 def _first_invalid(parsed: DataFrame, flag: str) -> None:
     bad = (parsed.filter(F.col(flag).isNull())
            .select("file", "line_no", "line")
@@ -70,7 +85,8 @@ def _first_invalid(parsed: DataFrame, flag: str) -> None:
            .limit(1).collect())
     if bad:
         row = bad[0]
-        where = row["file"] if row["line_no"] is None else f"{row['file']}:{row['line_no']}"
+        number = row["line_no"] or _line_number(parsed.sparkSession, row["file"], row["line"])
+        where = f"{row['file']}:{number}"
         raise InvalidLineError(f"invalid line at {where}: {row['line']!r}")
 
 

@@ -149,8 +149,7 @@ def test_group_propagation_equals_pairwise(spark):
     assert cc == _union_find(pairs)
 
 
-@pytest.mark.parametrize("fraction", [0.0, 0.05, 0.9])
-def test_change_only_rounds_and_compaction_agree(spark, fraction):
+def test_long_chains_settle_round_by_round(spark):
     lines = _random_graph(9, n=60, m=70)
     for k in range(60, 90):
         lines[k] = [k + 1]  # a chain, so some labels keep changing for many rounds
@@ -158,9 +157,10 @@ def test_change_only_rounds_and_compaction_agree(spark, fraction):
     adj = adjacency(spark, text)
     arcs, verts = g.adjacency_to_edges(adj), g.adjacency_vertices(adj)
     history = []
-    got = dict(rows(g.propagate_labels(arcs, verts, None, history=history, compact_fraction=fraction)))
+    got = dict(rows(g.propagate_labels(arcs, verts, None, history=history)))
     assert got == _bfs_labels(lines, len(history))
-    assert dict(rows(g.propagate_labels(arcs, verts, 5, compact_fraction=fraction))) == _bfs_labels(lines, 5)
+    assert dict(rows(g.propagate_labels(arcs, verts, 5))) == _bfs_labels(lines, 5)
+    assert dict(rows(g.propagate_labels(arcs, verts, 0))) == {v: v for v in got}
 
 
 def test_adjacency_entry_points(spark):
