@@ -5,8 +5,8 @@ the pages that hold it. Subtrees on many pages of a host are its template. The s
 each page again and leaves out the template along with everything that its markup names as a
 menu, header, footer, sidebar, notice, advert, form, script or comment.
 
-Prose inside an article is never taken for template, since a site may print one paragraph in
-many articles.
+Inside an article only elements without paragraphs, headings or lists are taken for template, since
+a site may print one paragraph, or one whole article, on many pages.
 """
 
 from __future__ import annotations
@@ -61,11 +61,11 @@ def is_aside(tag: str, attributes: str) -> bool:
 
 
 class _Element:
-    __slots__ = ("tag", "aside", "article", "first", "content")
+    __slots__ = ("tag", "aside", "article", "first", "content", "prose")
 
     def __init__(self, tag: str, aside: bool, article: bool, first: int):
         self.tag, self.aside, self.article, self.first = tag, aside, article, first
-        self.content = [tag]
+        self.content, self.prose = [tag], tag in PROSE
 
 
 def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
@@ -92,7 +92,9 @@ def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str,
         stack.pop()
         key = xxhash.xxh64_intdigest("\0".join(element.content)) - (1 << 63)
         stack[-1].content.append(str(key))
-        if len(element.content) > 1 and not (element.article and element.tag in PROSE) and element.tag in BLOCKS:
+        stack[-1].prose |= element.prose
+        own = element.tag in ("article", "main") or element.article and element.prose
+        if len(element.content) > 1 and element.tag in BLOCKS and not own:
             subtrees.add(key)
             if key in template:
                 del blocks[element.first:]

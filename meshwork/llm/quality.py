@@ -105,7 +105,7 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, steps: int = 2
             votes_given = (np.einsum("p,plv->lv", weight, cast) + 1) / (weight.sum() + 3)
             likelihood.append(np.log((weight.sum() + 1) / (counts.sum() + 2)) + np.einsum("plv,lv->p", cast, np.log(votes_given)))
         updated = 1 / (1 + np.exp(np.clip(likelihood[0] - likelihood[1], -500, 500)))
-        if np.abs(updated - good).max() < 1e-9:
+        if np.abs(updated - good).max(initial=0) < 1e-9:
             break
         good = updated
     return good
