@@ -137,15 +137,16 @@ def gram(m: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     return matmul(transpose(m), m, rows_per_task)
 
 
-def approx_product_cells(m: DataFrame, n: DataFrame, rsd: float = 0.01,
-                         rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
-    """Estimate of the number of cells of ``m x n`` without building or shuffling the terms.
+def approx_product_cells(m: DataFrame, n: DataFrame, precision: int = 12) -> DataFrame:
+    """Estimate of the number of cells of ``m x n`` from its operands, without any partial product.
 
-    The join streams ``(i, j)`` pairs straight into HyperLogLog sketches inside each task; only
-    the sketches are shuffled. ``rsd`` is the target relative standard deviation.
+    Each inner index gets a HyperLogLog sketch of its columns in ``n``. A row of the product has
+    the columns of all inner indices in that row of ``m``, so its sketch is the union of theirs.
+    ``precision`` is the binary logarithm of a sketch's registers (12: about 1.6% error a row).
     """
-    t = _joined_terms(m, n, rows_per_task)
-    return t.agg(F.approx_count_distinct(F.struct("i", "_k"), rsd=rsd).cast("double").alias("cells"))
+    columns = n.groupBy(F.col("i").alias("j")).agg(F.hll_sketch_agg("j", precision).alias("_columns"))
+    rows = m.select("i", "j").distinct().join(columns, "j").groupBy("i").agg(F.hll_union_agg("_columns").alias("_columns"))
+    return rows.agg(F.coalesce(F.sum(F.hll_sketch_estimate("_columns")), F.lit(0)).cast("double").alias("cells"))
 
 
 def top_fanout(m: DataFrame, n: DataFrame, k: int = 20) -> DataFrame:

@@ -99,7 +99,7 @@ def cancelled_product_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def estimated_product_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimate of the cell count of A x B (about 1% standard error)."""
+    """HyperLogLog estimate of the cell count of A x B from sketches of its operands."""
     return mx.approx_product_cells(_stored(spark, tables_dir, "A"), _stored(spark, tables_dir, "B"))
 
 

@@ -127,3 +127,10 @@ def test_grid_left_join_never_duplicates_left_rows(spark):
     joined = skew.grid_join(left, right, "x", hot, "left")
     assert joined.count() == 12 * 5 + 1
     assert joined.filter("x = 2").count() == 1
+
+
+def test_product_size_estimate_is_within_five_percent(spark, data_root):
+    from meshwork.plans import matrix_jobs
+    folder = f"{data_root}/sf0.001"
+    exact = matrix_jobs.stored_product(spark, folder).count()
+    assert abs(matrix_jobs.estimated_product_cells(spark, folder).first()["cells"] - exact) <= 0.05 * exact
