@@ -20,6 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshwork.operators.skew import grid_join, hot_keys_one_sided
+
+#: Pages of one host that a task reads; larger hosts are split.
+PAGES_PER_TASK = 2000
 #: A subtree is template if it is on this many pages of a host and on this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.2
 
@@ -164,7 +168,8 @@ def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["host", "subtrees"])
 
     hosted = rows.filter("host IS NOT NULL")
-    known = hosted.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= template_pages)
+    counts = hosted.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    known = counts.filter(F.col("pages") >= template_pages)
     repeated = (hosted.select("host", "html").mapInArrow(hashed, "host string, subtrees array<long>")
                 .select("host", F.explode("subtrees").alias("subtree"))
                 .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("found")).filter(F.col("found") >= template_pages))
@@ -180,7 +185,11 @@ def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_
                                               pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kind = dict(rows.dtypes)["page_id"]
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    # pages without a host get a key each, which no host equals, so that they don't meet in one task
+    keyed = rows.withColumn("host", F.coalesce("host", F.concat(F.lit("?"), F.xxhash64("page_id", "url").cast("string"))))
+    matched = grid_join(keyed, templates, "host", hot_keys_one_sided(counts, "host", "pages", PAGES_PER_TASK), "left",
+                        left_spread=["page_id", "url"])
+    return matched.select("page_id", "url", "html", "template").mapInArrow(
         extracted, f"page_id {kind}, url string, text string, n_chars long")
 
 
