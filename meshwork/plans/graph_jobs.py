@@ -17,8 +17,8 @@ from meshwork.plans.load_jobs import append_new
 from meshwork.plans.stages import completed_attempt, run_stage, written_once
 from meshwork.session import path_exists, work_path
 from meshwork.sources import sinks
-from meshwork.sources.lines import (ADJACENCY_LINE_KEY, adjacency_from_lines, distinct_lines,
-                                    split_adjacency_lines, valid_adjacency)
+from meshwork.sources.lines import (ADJACENCY_LINE_KEY, distinct_lines, split_adjacency_lines,
+                                    stored_adjacency, valid_adjacency)
 from meshwork.sources.tables import read_table
 from meshwork.sources.versions import latest_version, next_version_path
 
@@ -204,7 +204,7 @@ def component_report(spark: SparkSession, lines: DataFrame, out_path: str, round
     """
     if path_exists(spark, out_path):
         raise FileExistsError(f"output folder exists: {out_path}")
-    adj = adjacency_from_lines(lines, strict=True)
+    adj = stored_adjacency(lines)
     arcs, vertices = g.adjacency_to_edges(adj), g.adjacency_vertices(adj)
     if rounds is None:
         labels = g.connected_components(arcs, vertices, max_rounds, stage_dir=staging)
@@ -248,7 +248,7 @@ def resumable_five_round_report(spark: SparkSession, lines: DataFrame, staging:
     completed snapshot (incomplete ones are ignored) and writes the same sizes as an
     uninterrupted run, in a folder of its own under ``out_path``.
     """
-    adj = adjacency_from_lines(lines, strict=True)
+    adj = stored_adjacency(lines)
     arcs, vertices = g.adjacency_to_edges(adj), g.adjacency_vertices(adj)
     start, labels = 0, None
     for r in range(rounds, -1, -1):

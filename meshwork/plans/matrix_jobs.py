@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from meshwork.operators import matrix as mx
 from meshwork.sources import sinks
-from meshwork.sources.lines import (MATRIX_LINE_KEY, check_matrix_lines, distinct_lines, matrix_from_lines,
-                                    split_matrix_lines)
+from meshwork.sources.lines import MATRIX_LINE_KEY, distinct_lines, split_matrix_lines, stored_operands
 from meshwork.sources.tables import read_table
 from meshwork.plans.stages import completed_attempt, run_stage, written_once
 from meshwork.session import work_path
@@ -142,9 +141,7 @@ def multiply_lines(m_lines: DataFrame, n_lines: DataFrame, out_path: str, tuples
     Writes sorted ``i , j<TAB>,v`` lines, or unordered ``(i,j,v)`` lines with ``tuples``.
     Returns the product.
     """
-    check_matrix_lines(m_lines, n_lines)
-    m = matrix_from_lines(m_lines, strict=False)
-    n = matrix_from_lines(n_lines, strict=False)
+    m, n = stored_operands(m_lines, n_lines)
     product = mx.matmul(m, n)
     if tuples:
         sinks.write_matrix_tuples(product, out_path)
@@ -181,9 +178,7 @@ def stage_partial_products(spark: SparkSession, m_lines: DataFrame, n_lines: Dat
     done = completed_attempt(spark, staging, "terms")
     if done:
         return done
-    check_matrix_lines(m_lines, n_lines)
-    m = matrix_from_lines(m_lines, strict=False)
-    n = matrix_from_lines(n_lines, strict=False)
+    m, n = stored_operands(m_lines, n_lines)
     return run_stage(spark, mx.partial_products(m, n), staging, "terms")
 
 

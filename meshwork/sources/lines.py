@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwork.functions.text import adjacency_ids, matrix_entry
+from meshwork.operators.iterate import Stager
 
 MATRIX_LINE_KEY = ["matrix", "file", "line_no"]
 ADJACENCY_LINE_KEY = ["dataset", "file", "line_no"]
@@ -50,17 +51,33 @@ def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_ids", adjacency_ids(F.col("line")))
 
 
-def check_matrix_lines(*line_sets: DataFrame) -> None:
-    """Raise ``InvalidLineError`` for the first malformed line (by file, line number) of all sets.
+def _stored_parse(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Parsed lines written once and read back, so that later steps don't parse again.
 
-    One pass over every set together, before anything is computed from them.
+    ``columns`` are kept; the first is null for a malformed line, and the first such line (by
+    file, line number) raises ``InvalidLineError``.
     """
-    lines = None
-    for part in line_sets:
-        part = part.select("file", "line_no", "line")
-        lines = part if lines is None else lines.unionByName(part)
-    if lines is not None:
-        _first_invalid(parse_matrix_lines(lines), "_entry")
+    bad = F.col(columns[0]).isNull()
+    where = [F.when(bad, F.col(c)).alias(c) for c in ("file", "line_no", "line")]
+    stored, found = Stager(parsed.sparkSession, "parsed-lines").stage_observed(
+        parsed.select(*columns, *where), "lines", pinned=True, malformed=F.count_if(bad))
+    if found["malformed"]:
+        _first_invalid(stored, columns[0])
+    return stored.select(*columns)
+
+
+def stored_operands(m_lines: DataFrame, n_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries ``(i, j, v)`` of two matrices, parsed once; a malformed line in either raises."""
+    lines = [part.select("file", "line_no", "line", F.lit(side).alias("_side"))
+             for side, part in enumerate((m_lines, n_lines))]
+    stored = _stored_parse(parse_matrix_lines(lines[0].unionByName(lines[1])), "_entry", "_side")
+    m, n = (stored.filter(F.col("_side") == side).select("_entry.i", "_entry.j", "_entry.v") for side in (0, 1))
+    return m, n
+
+
+def stored_adjacency(lines: DataFrame) -> DataFrame:
+    """Adjacency ``(id, neighbors)`` of lines, parsed once; a malformed line raises."""
+    return _adjacency(_stored_parse(parse_adjacency_lines(lines), "_ids"))
 
 
 def _line_number(spark: SparkSession, file: str, line: str) -> int:
@@ -102,6 +119,10 @@ def matrix_from_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     return parsed.filter(F.col("_entry").isNotNull()).select("_entry.i", "_entry.j", "_entry.v")
 
 
+def _adjacency(parsed: DataFrame) -> DataFrame:
+    return parsed.select(F.col("_ids")[0].alias("id"), F.slice("_ids", 2, F.size("_ids")).alias("neighbors"))
+
+
 def adjacency_from_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Adjacency ``(id, neighbors)`` of adjacency lines; one row per line.
 
@@ -111,9 +132,7 @@ def adjacency_from_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     parsed = parse_adjacency_lines(lines)
     if strict:
         _first_invalid(parsed, "_ids")
-    return (parsed.filter(F.col("_ids").isNotNull())
-            .select(F.col("_ids")[0].alias("id"),
-                    F.slice("_ids", 2, F.size("_ids")).alias("neighbors")))
+    return _adjacency(parsed.filter(F.col("_ids").isNotNull()))
 
 
 def read_matrix(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:

@@ -32,8 +32,11 @@ def tuple_matrix_lines(m: DataFrame) -> DataFrame:
 
 
 def write_matrix(m: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write cells as ``i , j<TAB>,v`` lines in numeric (i, j) order."""
-    _write_text(sorted_matrix_lines(m).orderBy("i", "j").select("line"), path, single_file)
+    """Write cells as ``i , j<TAB>,v`` lines in numeric (i, j) order.
+
+    Numbers go through the sort; their text is made from the sorted rows.
+    """
+    _write_text(sorted_matrix_lines(m.select("i", "j", "v").orderBy("i", "j")).select("line"), path, single_file)
 
 
 def write_matrix_tuples(m: DataFrame, path: str) -> None:
