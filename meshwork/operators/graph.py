@@ -171,6 +171,7 @@ def propagate_labels(arcs: DataFrame, vertices: DataFrame, rounds: int | None =
             history.append((r, changed))
         if changed == 0:
             break
+    stager.keep_last()
     return labels.select("id", "component")
 
 
@@ -211,6 +212,7 @@ def propagate_over_groups(memberships: DataFrame, vertices: DataFrame, rounds: i
         labels, m = stager.stage_observed(nxt, f"labels-{r}", changed=F.count_if("active"))
         if not m["changed"]:
             break
+    stager.keep_last()
     return labels.select("id", "component")
 
 
@@ -294,6 +296,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         st.unpersist()
     if not converged:
         raise NotConvergedError(f"connected components did not converge within {max_rounds} rounds")
+    stager.keep_last()
     return (vertices.select("id").join(e, vertices["id"] == e["a"], "left")
             .select("id", F.coalesce("b", "id").alias("component")))
 

@@ -49,6 +49,12 @@ class Stager:
             self._own.discard(path)
             remove_own_path(self.spark, path)
 
+    def keep_last(self) -> None:
+        """Delete all tables of this stager but the last, for a loop whose result reads only that."""
+        for path in self._own - {self.last_path}:
+            self.release(path)
+        self._written = [path for path in self._written if path in self._own]
+
     def stage_observed(self, df: DataFrame, tag: str, pinned: bool = False,
                        **metrics: Column) -> tuple[DataFrame, dict]:
         """Stage ``df`` and return it with aggregate ``metrics`` gathered during the same write.

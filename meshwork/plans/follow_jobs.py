@@ -214,6 +214,7 @@ def pagerank(pairs: DataFrame, users: DataFrame, damping: float = 0.85, tol: flo
         ranks, m = stager.stage_observed(nxt, f"r-{it}", dangling=dangling_mass,
                                          change=F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")))
         if float(m["change"] or 0.0) <= tol:
+            stager.keep_last()
             return ranks.select("id", "rank")
     raise g.NotConvergedError(f"PageRank did not settle within {max_iter} iterations")
 

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -168,3 +169,10 @@ def test_adjacency_entry_points(spark):
     assert rows(g.init_labels(adj)) == [(v, v) for v in range(10)]
     assert _sizes(dict(rows(g.propagate_adjacency(adj, 5)))) == {0: 3, 1: 7}
     assert _sizes(dict(rows(g.adjacency_components(adj)))) == {0: 3, 1: 7}
+
+
+def test_loops_leave_one_table(spark, scratch):
+    for name, rounds in (("propagated", 5), ("connected", None)):
+        labels = _labels(spark, SMALL_GRAPH, rounds, stage_dir=f"{scratch}/{name}")
+        assert labels == {v: 0 if v in (0, 8, 9) else 1 for v in range(10)}
+        assert len(list(Path(scratch, name).glob("*/*"))) == 1
