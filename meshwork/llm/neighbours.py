@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TREES, SYMBOLS, AXES = 56, 3, 64
-#: Rows that a query must meet in a batch, counted over all trees: a share of the batch, and at
-#: least so many for each neighbour wanted.
+#: A query must meet this share of a batch, counted over all trees, and for each neighbour wanted so
+#: many different rows besides its own. A row that all trees hold, such as a copy, is one of them.
 ENOUGH, ENOUGH_EACH = 0.25, 40
 NEIGHBOURS = 20
 QUERY_STEP = 20
@@ -61,9 +61,11 @@ class Forest:
         self.order = strings.argsort(axis=1, kind="stable")
         self.strings = np.take_along_axis(strings, self.order, axis=1)
 
-    def candidates(self, strings: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """Rows that share enough of a query's prefixes, for every column of query ``strings``."""
-        wanted = max(ENOUGH * len(self.ids), ENOUGH_EACH * k)
+    def candidates(self, query_ids: np.ndarray, strings: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """Rows that share enough of a query's prefixes, for every column of query ``strings``.
+
+        Rows with the query's own id are left out.
+        """
         ranges = []
         for length in range(SYMBOLS, 0, -1):
             unit = (2 * AXES) ** (SYMBOLS - length)
@@ -71,20 +73,23 @@ class Forest:
             ranges.append([(np.searchsorted(tree, f), np.searchsorted(tree, f + unit)) for tree, f in zip(self.strings, first)])
         ranges = np.array(ranges)
         met = (ranges[:, :, 1] - ranges[:, :, 0]).sum(axis=1)
-        for query in range(strings.shape[1]):
-            enough = np.flatnonzero(met[:, query] >= wanted)
-            if not len(enough):
-                yield np.arange(len(self.ids))
-                continue
-            found = np.zeros(len(self.ids), bool)
-            for order, (low, high) in zip(self.order, ranges[enough[0], :, :, query]):
-                found[order[low:high]] = True
-            yield np.flatnonzero(found)
+        for query, own in enumerate(query_ids):
+            others = self.ids != own
+            # the rows met are at least as many as the different ones, and quicker to count
+            for level in np.flatnonzero(met[:, query] >= max(ENOUGH * len(self.ids), ENOUGH_EACH * k)):
+                found = np.zeros(len(self.ids), bool)
+                for order, (low, high) in zip(self.order, ranges[level, :, :, query]):
+                    found[order[low:high]] = True
+                found &= others
+                if np.count_nonzero(found) >= ENOUGH_EACH * k:
+                    yield np.flatnonzero(found)
+                    break
+            else:
+                yield np.flatnonzero(others)
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, strings: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
         """The best ``k`` candidates of every query: ``query_id, vec_id, score``."""
-        for own, query, rows in zip(query_ids, queries, self.candidates(strings, k)):
-            rows = rows[self.ids[rows] != own]
+        for own, query, rows in zip(query_ids, queries, self.candidates(query_ids, strings, k)):
             # a row's sum does not depend on its place, so equal vectors have equal scores
             scores = (self.vectors[rows] * query).sum(axis=1)
             if len(rows) > k:
