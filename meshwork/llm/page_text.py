@@ -3,7 +3,9 @@
 Two passes over the pages. The first hashes the subtree of every element and counts, per host,
 the pages that hold it. Subtrees on many pages of a host are its template. The second pass reads
 each page again and leaves out the template along with everything that its markup names as a
-menu, header, footer, sidebar, notice, advert, form, script or comment.
+menu, header, footer, sidebar, notice, advert, form, script or comment. A class or id is a weak
+sign, since wrappers carry such words too (``content has-sidebar``): an element that holds an article
+or most of the page's text outside links stays, whatever its class and id.
 
 Inside an article only elements without paragraphs, headings or lists are taken for template, since
 a site may print one paragraph, or one whole article, on many pages.
@@ -50,25 +52,40 @@ NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"
 
 
 def is_aside(tag: str, attributes: str) -> bool:
-    """Whether an element's tag, class, id or role names something other than main text."""
+    """Whether an element's tag or role says that it is something other than main text, or hidden."""
     if tag in ASIDE_TAGS:
         return True
-    if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
+    if not attributes or tag in ("html", "body", "article", "main"):
         return False
     for name, value in NAMED.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ASIDE_ROLES:
             return True
-        if name in ("class", "id") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
     return False
 
 
+def is_named_aside(tag: str, attributes: str) -> bool:
+    """Whether an element's class or id holds a word for something other than main text."""
+    if not attributes or tag in ("html", "body") or tag in ("article", "main") and "comment" not in attributes:
+        return False
+    return any(name.lower() in ("class", "id") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower()))
+               for name, value in NAMED.findall(attributes))
+
+
+class _Named:
+    """An element named as an aside: the next one around it, whether it holds an article, and its text outside links."""
+
+    __slots__ = ("outer", "article", "size", "kept")
+
+    def __init__(self, outer: _Named | None):
+        self.outer, self.article, self.size, self.kept = outer, False, 0, False
+
+
 class _Element:
-    __slots__ = ("tag", "aside", "article", "first", "content", "prose")
+    __slots__ = ("tag", "aside", "named", "link", "article", "first", "content", "prose")
 
-    def __init__(self, tag: str, aside: bool, article: bool, first: int):
-        self.tag, self.aside, self.article, self.first = tag, aside, article, first
+    def __init__(self, tag: str, aside: bool, named: _Named | None, link: bool, article: bool, first: int):
+        self.tag, self.aside, self.named, self.link, self.article, self.first = tag, aside, named, link, article, first
         self.content, self.prose = [tag], tag in PROSE
 
 
@@ -78,16 +95,16 @@ def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str,
     Subtrees whose hash is in ``template`` are left out of the text. Markup errors are taken as
     browsers take them: open elements end with their parent, stray end tags are ignored.
     """
-    root = _Element("", False, False, 0)
+    root = _Element("", False, None, False, False, 0)
     stack, subtrees = [root], set()
-    blocks: list[tuple[bool, str]] = []
-    line: list[str] = []
+    asides: list[_Named] = []
+    blocks: list[tuple[bool, list[tuple[_Element, str]]]] = []
+    line: list[tuple[_Element, str]] = []
 
     def end_block() -> None:
-        text = " ".join(html.unescape("".join(line)).split())
+        if any(not text.isspace() for _, text in line):
+            blocks.append((stack[-1].article, line.copy()))
         line.clear()
-        if text:
-            blocks.append((stack[-1].article, text))
 
     def close() -> None:
         element = stack[-1]
@@ -108,7 +125,7 @@ def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str,
         token = TOKEN.search(source, at)
         text = source[at:token.start() if token else len(source)]
         if text and not stack[-1].aside:
-            line.append(text)
+            line.append((stack[-1], text))
         if text.strip():
             stack[-1].content.append(" ".join(text.split()))
         if not token:
@@ -128,7 +145,7 @@ def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str,
             at = end.end() if end else len(source)
             continue
         if tag in SPACING and not stack[-1].aside:
-            line.append(" ")
+            line.append((stack[-1], " "))
         ended = {"p"} if tag in BLOCKS else set()
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in ended or stack[depth].tag in ENDS.get(tag, ()):
@@ -141,15 +158,43 @@ def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str,
             end_block()
         if tag not in VOID and not token[3].endswith("/"):
             parent = stack[-1]
-            stack.append(_Element(tag, parent.aside or is_aside(tag, token[3]),
-                                  parent.article or tag in ("article", "main"), len(blocks)))
+            aside, named = parent.aside or is_aside(tag, token[3]), parent.named
+            if not aside and is_named_aside(tag, token[3]):
+                named = _Named(named)
+                asides.append(named)
+            elif not aside and tag in ("article", "main") and named:
+                named.article = True
+            stack.append(_Element(tag, aside, named, parent.link or tag == "a", parent.article or tag in ("article", "main"), len(blocks)))
     while len(stack) > 1:
         close()
     end_block()
-    chosen = [text for article, text in blocks if article] or [text for _, text in blocks]
+    _weigh(asides, [piece for _, pieces in blocks for piece in pieces])
+    texts = [(article, " ".join(html.unescape("".join(text for e, text in pieces if not e.named or e.named.kept)).split()))
+             for article, pieces in blocks]
+    chosen = [text for article, text in texts if article and text] or [text for _, text in texts if text]
     return "\n\n".join(chosen), subtrees
 
 
+def _weigh(asides: list[_Named], pieces: list[tuple[_Element, str]]) -> None:
+    """Decides which elements named as asides stay: those with an article or most of the text outside links."""
+    if not asides:
+        return
+    total = 0
+    for element, text in pieces:
+        if not element.link:
+            size = len("".join(text.split()))
+            total += size
+            if element.named:
+                element.named.size += size
+    # outer elements come before those inside them
+    for aside in reversed(asides):
+        if aside.outer:
+            aside.outer.size += aside.size
+            aside.outer.article |= aside.article
+    for aside in asides:
+        aside.kept = (aside.article or 2 * aside.size > total) and (not aside.outer or aside.outer.kept)
+
+
 def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """Main text of every page ``(page_id, url, html)``: ``page_id, url, text, n_chars``.
 
