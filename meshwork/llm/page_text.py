@@ -1,7 +1,9 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
 Two passes over the pages. The first hashes the subtree of every element and counts, per host,
-the pages that hold it. Subtrees on many pages of a host are its template. The second pass reads
+the pages that hold it. Subtrees on many pages of a host are its template; how many grows only with
+the square root of the host's pages, so that a part of a large site can have a template of its own.
+Each page then gets those of its own subtrees that are template, and the second pass reads
 each page again and leaves out the template along with everything that its markup names as a
 menu, header, footer, sidebar, notice, advert, form, script or comment. A class or id is a weak
 sign, since wrappers carry such words too (``content has-sidebar``): an element that holds an article
@@ -22,12 +24,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshwork.operators.iterate import Stager
 from meshwork.operators.skew import grid_join, hot_keys_one_sided
 
-#: Pages of one host that a task reads; larger hosts are split.
+#: Pages that a task matches with one subtree; subtrees on more pages are split.
 PAGES_PER_TASK = 2000
-#: A subtree is template if it is on this many pages of a host and on this share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.2
+#: A subtree is template if it is on this many pages of a host, and on the square root of their number.
+TEMPLATE_PAGES = 10
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>""", re.S)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object", "canvas"}
@@ -195,7 +198,7 @@ def _weigh(asides: list[_Named], pieces: list[tuple[_Element, str]]) -> None:
         aside.kept = (aside.article or 2 * aside.size > total) and (not aside.outer or aside.outer.kept)
 
 
-def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
+def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """Main text of every page ``(page_id, url, html)``: ``page_id, url, text, n_chars``.
 
     Blocks are joined by an empty line, white space within one is a single space. The text is
@@ -206,21 +209,27 @@ def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_
     # a URL may hold anything, so its host is cut out by pattern
     host = F.nullif(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
     rows = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
+    # equal rows share a key, and with it their subtrees
+    rows = rows.withColumn("page", F.xxhash64("page_id", "url", "html"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(read_page(page.as_py() or "")[1]) for page in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["host", "subtrees"])
-
-    hosted = rows.filter("host IS NOT NULL")
-    counts = hosted.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    known = counts.filter(F.col("pages") >= template_pages)
-    repeated = (hosted.select("host", "html").mapInArrow(hashed, "host string, subtrees array<long>")
-                .select("host", F.explode("subtrees").alias("subtree"))
-                .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("found")).filter(F.col("found") >= template_pages))
-    # at most 1 / template_share times the subtrees of an average page are left per host
-    templates = (repeated.join(known, "host").filter(F.col("found") >= F.col("pages") * template_share)
-                 .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+            found = [sorted(read_page(page.as_py() or "")[1]) for page in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
+                                             ["host", "page", "subtrees"])
+
+    read = Stager(pages.sparkSession, "page-text").stage(
+        rows.filter("host IS NOT NULL").select("host", "page", "html").mapInArrow(hashed, "host string, page long, subtrees array<long>"),
+        "subtrees", pinned=True)
+    # one number stands for a host's subtree, which keeps the rows of the join short
+    held = read.select("host", "page", F.explode("subtrees").alias("subtree")).withColumn("key", F.xxhash64("host", "subtree"))
+    known = read.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= template_pages)
+    repeated = held.groupBy("key", "host").agg(F.count(F.lit(1)).alias("found")).filter(F.col("found") >= template_pages)
+    templates = Stager(pages.sparkSession, "page-text").stage(
+        repeated.join(known, "host").filter(F.col("found") >= F.sqrt("pages")).select("key", "found"), "templates", pinned=True)
+    matched = grid_join(held.select("key", "page", "subtree"), templates.select("key"), "key",
+                        hot_keys_one_sided(templates, "key", "found", PAGES_PER_TASK), left_spread=["page"], right_spread=["key"])
+    own = matched.groupBy("page").agg(F.collect_set("subtree").alias("template"))
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,11 +239,7 @@ def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_
                                               pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kind = dict(rows.dtypes)["page_id"]
-    # pages without a host get a key each, which no host equals, so that they don't meet in one task
-    keyed = rows.withColumn("host", F.coalesce("host", F.concat(F.lit("?"), F.xxhash64("page_id", "url").cast("string"))))
-    matched = grid_join(keyed, templates, "host", hot_keys_one_sided(counts, "host", "pages", PAGES_PER_TASK), "left",
-                        left_spread=["page_id", "url"])
-    return matched.select("page_id", "url", "html", "template").mapInArrow(
+    return rows.join(own, "page", "left").select("page_id", "url", "html", "template").mapInArrow(
         extracted, f"page_id {kind}, url string, text string, n_chars long")
 
 
