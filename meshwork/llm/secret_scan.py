@@ -7,9 +7,12 @@ is tested as well:
 * its encoding is inferred (hexadecimal, Base32 or Base64), which gives its alphabet;
 * a chi-squared test on the alphabet's uniformity, a runs test around the alphabet's middle and
   a test of the correlation of neighbours must all accept it as random;
-* the chance that ordinary text of the same length and alphabet repeats its characters as rarely
-  is its p-value. Short strings cannot get a small one. The Benjamini-Hochberg procedure over all
-  strings of the corpus sets the cutoff, so that about 1% of the strings reported are text.
+* its p-value is the chance that ordinary text looks as random, by the better of two signs and
+  doubled for the choice: how rarely its characters repeat, and how much likelier it is as random
+  characters than as text, given how often text changes between small letters, capitals, digits and
+  separators, and which letters follow each other. The second tells keys of 20 characters from long
+  identifiers and paths. The Benjamini-Hochberg procedure over all strings of the corpus sets the
+  cutoff, so that about 1% of the strings reported are text.
 
 All of it is Spark expressions. Positions are code points, ends exclusive.
 """
@@ -38,6 +41,19 @@ ENCODINGS = (
     ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.07, 0.0065),
     (".", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.07, 0.0065),
 )
+#: How often a small letter, capital, digit or separator is followed by each of these, in long
+#: identifiers and paths of program sources and their documentation.
+CHANGES = ((0.858, 0.035, 0.007, 0.101), (0.265, 0.66, 0.003, 0.072), (0.142, 0.026, 0.725, 0.108), (0.677, 0.118, 0.02, 0.185))
+#: The same for the letters a to z in words, 26 by 26: a is certain, and each further letter of the
+#: alphabet takes a quarter from the natural logarithm.
+LETTER_PAIRS = (
+    "unlmusovoxrjmjxnxiliqrtspxipoqjqtujowhrskqwmmrkwwwnwjuprjswjowlmrugsxnpjnvvxtyjqqnfptthvwnsslrvomontuusy"
+    "mslkpoquryvmnjspshjluqsmtxlrpqkkuugywlttitxlonlwuyqylsrrfsomlyvmpmmqvilpmtvwstgutrguwvixtpqsitxnolowuxqy"
+    "oplnnpoywytmngkpxokkwpyryphtpphttumumtsripzrjtjstzvylropfrrpjwumqoopwqjoospxrxjtrngsuwhxukttjrytnnnsvxmx"
+    "housgtvwkyupkrkjyunsoswvryktljkoiumwrrsqmqxtkiopvwtxqpnluqpwrwrlmgomyhnmmqotwxiurshtvpmyvktukmxiolouuxny"
+    "pvqpvtwwrztkqprssonqcttwxyitoogtqwjyrpopjrxmlmqsvypynvmthsumjyqprsmmttkglttwqyjupshrwlhywqrtkqyjmnpuuwmv"
+    "nmoqlqqxnxvkkhrlyjkjwwyvxxftrueuuwizxsotnuzsrswuvqvzhtppjstlhxsprmksxjlqtvtuxynqlqiovskzyontqivsnguovppw"
+    "mrnolqsunyvmlmofwojkssrvtrjvutdrxqjywsrumsysostxsyqp")
 #: p-values are counted by their logarithm in bins of this width, up to this many bins.
 P_BIN, P_BINS = 0.05, 2000
 SPAN = "array<struct<start:int,end:int>>"
@@ -77,6 +93,33 @@ def _normal_tail(z: Column) -> Column:
         -x * x / 2 + F.log((1 - F.exp(-1.98 * x - 1e-9)) / (1.135 * math.sqrt(2 * math.pi) * (x + 1e-9))))
 
 
+def _pair_logs() -> str:
+    """Logarithms of the chance that text goes on from one Base64 character to another, row by row, with commas."""
+    alphabet = ENCODINGS[-1][1]
+    kinds = [1 if c.isupper() else 0 if c.islower() else 2 if c.isdigit() else 3 for c in alphabet]
+    out = []
+    for a, kind in zip(alphabet, kinds):
+        for b, following in zip(alphabet, kinds):
+            if kind < 2 and following < 2 and (kind, following) != (0, 1):
+                log = (ord("a") - ord(LETTER_PAIRS[26 * (ord(a.lower()) - ord("a")) + ord(b.lower()) - ord("a")])) / 4
+            else:
+                # digits, separators and first letters of words are taken as equally frequent
+                log = -math.log((26, 26, 10, 2)[following])
+            out.append(f"{math.log(CHANGES[kind][following]) + log:.3f}")
+    return ",".join(out)
+
+
+def _text_log(token: Column) -> Column:
+    """Natural logarithm of the chance that ordinary text reads like a string of Base64 characters."""
+    alphabet = ENCODINGS[-1][1]
+    logs = F.split(F.lit(_pair_logs()), ",").cast("array<double>")
+    places = F.transform(F.split(F.translate(token, "-_", "+/"), ""), lambda c: F.position(c, F.lit(alphabet)))
+    places = F.slice(places, 1, F.length(token))
+    pairs = F.zip_with(places, F.slice(places, 2, F.length(token)), lambda a, b: (a - 1) * len(alphabet) + b)
+    return F.aggregate(F.filter(pairs, lambda p: p.isNotNull()), F.lit(-math.log(len(alphabet))),
+                       lambda total, p: total + F.element_at(logs, p))
+
+
 def _tested(token: Column, spans: Column) -> Column:
     """``start, end, log_p, accepted`` of one candidate string."""
     parts = []
@@ -89,7 +132,7 @@ def _tested(token: Column, spans: Column) -> Column:
         counts = F.transform(F.array(*map(F.lit, alphabet)), lambda c: (
             F.length(text) - F.length(F.replace(text, c, F.lit("")))).cast("double"))
         squares = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * c)
-        facts = F.struct(n.alias("n"), squares.alias("squares"), values.alias("values"))
+        facts = F.struct(n.alias("n"), squares.alias("squares"), values.alias("values"), _text_log(token).alias("text_log"))
 
         def judged(f: Column) -> Column:
             df = size - 1
@@ -107,7 +150,8 @@ def _tested(token: Column, spans: Column) -> Column:
             spread = F.sqrt(all_pairs * pairs * (1 - pairs) + 2 * all_pairs * (f["n"] - 2) * max(triples - pairs * pairs, 0.0))
             return F.struct(
                 spans["start"].alias("start"), spans["end"].alias("end"),
-                _normal_tail((agreeing - all_pairs * pairs) / spread).alias("log_p"),
+                F.least(F.lit(0.0), math.log(2) + F.least(
+                    _normal_tail((agreeing - all_pairs * pairs) / spread), f["text_log"] + f["n"] * math.log(size))).alias("log_p"),
                 ((chi_z < REJECT_Z) & (F.abs(runs_z) < REJECT_Z) & (F.abs(serial_z) < REJECT_Z)).alias("accepted"))
 
         parts.append((token.rlike(pattern), F.transform(F.array(facts), judged)[0]))
