@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same type and format.
 
 Found are e-mail addresses, telephone, card, social security and bank account numbers, IPv4
-addresses, and names behind a form of address. Every value is replaced by a keyed permutation of
+addresses, names behind a form of address, and all other mentions of such a name's parts in the same
+document. Every value is replaced by a keyed permutation of
 its own letters and digits (a Feistel network whose halves shift each other, as in
 format-preserving encryption):
 
@@ -9,7 +10,8 @@ format-preserving encryption):
   and punctuation stays, so a surrogate has its value's format;
 * a form of address stays, and with it the gender; so do country codes and the card's brand;
 * one value gets one surrogate in the whole corpus, however it is punctuated or capitalised, so
-  mentions keep referring to each other;
+  mentions keep referring to each other. The parts of a name are permuted each by itself, so this
+  holds for ``Mr. John Smith``, ``Mr. Smith`` and ``Smith``;
 * a permutation gives distinct values distinct surrogates. The network runs forward, moves one
   character, and runs back, which leaves no value at its place. ``surrogate_collisions`` checks
   both over a corpus.
@@ -112,15 +114,26 @@ def surrogate(value: Column, key: str) -> Column:
             .otherwise(F.struct(acc["at"].alias("at"), F.concat(acc["out"], c).alias("out"))),
             lambda acc: acc["out"])
 
-    parts = F.struct(body.alias("body"), permuted(F.regexp_replace(body, f"[^{movable}]", ""), key).alias("new"))
+    alone = F.when(value.rlike("[0-9@]"), F.array(body)).otherwise(F.split(body, "[ -]"))
+    new = F.array_join(F.transform(alone, lambda part: permuted(F.regexp_replace(part, f"[^{movable}]", ""), key)), "")
+    parts = F.struct(body.alias("body"), new.alias("new"))
     return F.when(value.rlike(f"^{ADDRESS}$"), address).otherwise(
         F.concat(start, F.transform(F.array(parts), refilled)[0], end))
 
 
+def value_pattern(text: Column) -> Column:
+    """The pattern of the values in a text: the general one, and the parts of the names that the text holds."""
+    names = F.regexp_extract_all(text, F.lit(f"(?=[HFMSΚГ]){NAME}"), F.lit(0))
+    parts = F.flatten(F.transform(names, lambda name: F.split(F.regexp_replace(name, TITLE, ""), "[ -]")))
+    mentions = F.array_join(F.array_distinct(F.concat(parts, F.transform(parts, F.upper))), "|")
+    return F.when(text.rlike(f"(?=[HFMSΚГ]){NAME}"), F.concat(
+        F.lit(ENTITY + r"|(?<!\p{L})(?:"), mentions, F.lit(r")(?!\p{L})"))).otherwise(F.lit(ENTITY))
+
+
 def found_values(text: Column) -> Column:
-    """Every value found in a text, in order."""
-    return F.when(text.rlike(ANY_SIGN), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(
-        F.array().cast("array<string>"))
+    """Every value found in a text, in order, as ``values``, and the ``gaps`` around them; null if there is none."""
+    return F.when(text.rlike(ANY_SIGN), F.transform(F.array(value_pattern(text)), lambda pattern: F.struct(
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("gaps")))[0])
 
 
 def pseudonymised(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
@@ -130,12 +143,11 @@ def pseudonymised(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     null with nothing replaced. All other columns are unchanged, whatever they hold.
     """
     text = F.col("text").cast("string")
-    values = docs.withColumn("_values", found_values(text))
-    gaps = F.split(text, ENTITY, -1)
-    replaced = F.array_join(F.zip_with(gaps, F.transform("_values", lambda v: surrogate(v, key)),
+    found = docs.withColumn("_values", found_values(text))
+    replaced = F.array_join(F.zip_with("_values.gaps", F.transform("_values.values", lambda v: surrogate(v, key)),
                                        lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    return (values.withColumn("text", F.when(F.size("_values") > 0, replaced).otherwise(text))
-            .withColumn("n_replaced", F.coalesce(F.size("_values"), F.lit(0)).cast("long")).drop("_values"))
+    return (found.withColumn("text", F.when(F.size("_values.values") > 0, replaced).otherwise(text))
+            .withColumn("n_replaced", F.greatest(F.size("_values.values"), F.lit(0)).cast("long")).drop("_values"))
 
 
 def surrogate_collisions(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
@@ -143,7 +155,7 @@ def surrogate_collisions(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
 
     Returns ``surrogate, values``. Values that differ only in capitals count as one.
     """
-    values = docs.select(F.explode(found_values(F.col("text").cast("string"))).alias("value")).distinct()
+    values = docs.select(F.explode(found_values(F.col("text").cast("string"))["values"]).alias("value")).distinct()
     named = values.withColumn("surrogate", surrogate(F.col("value"), key))
     return (named.groupBy(F.lower("surrogate").alias("surrogate"))
             .agg(F.count_distinct(F.lower("value")).alias("values"), F.max(F.col("value") == F.col("surrogate")).alias("_same"))
