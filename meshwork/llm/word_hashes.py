@@ -5,7 +5,8 @@ U+000D; A-Z count as a-z. All of those are single bytes in UTF-8, so the scan wo
 column's byte buffer and never builds a Python string per word. Texts are scanned in pieces cut
 at white space, so memory follows the piece size and not the longest text.
 
-A word's hash chains the splitmix64 finaliser over its bytes, eight at a time.
+A word's hash chains the splitmix64 finaliser over its bytes, eight at a time, and adds the word's
+length, which tells words apart that differ only in trailing NUL characters.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def coefficients(seed: int, n: int) -> np.ndarray:
 
 _BLOCK = 8
 _ORDER = coefficients(3, SHINGLE_WORDS)
+_PER_BYTE = coefficients(4, 1)[0]
 #: Masks that keep the first 0 to 8 bytes of a little-endian 64-bit block.
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(_BLOCK + 1)], dtype=np.uint64)
 
@@ -84,7 +86,8 @@ def _hash_spans(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.n
             out[rest] = splitmix(out[rest] * np.uint64(3) ^ block)
         done += _BLOCK
         rest = rest[length[rest] > done]
-    return out
+    with np.errstate(over="ignore"):
+        return out + length.astype(np.uint64) * _PER_BYTE
 
 
 def word_hashes(column: pa.Array, piece: int = PIECE_BYTES) -> tuple[np.ndarray, np.ndarray]:
@@ -112,20 +115,19 @@ def word_hashes(column: pa.Array, piece: int = PIECE_BYTES) -> tuple[np.ndarray,
     return np.concatenate(words), np.searchsorted(np.concatenate(firsts), at)
 
 
-def shingle_hashes(words: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
-    """Per row, the hashes of its five-word shingles in order.
+def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """Per row, the hashes of its shingles of ``size`` words (five at most) in order.
 
-    A row with one to four words has one shingle, its whole word sequence; a row without words
-    has none.
+    A row with fewer words has one shingle, its whole word sequence; a row without words has none.
     """
     with np.errstate(over="ignore"):
-        runs = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
-        for k in range(SHINGLE_WORDS):
+        runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
+        for k in range(size):
             runs += words[k:k + len(runs)] * _ORDER[k]
         runs = splitmix(runs)
         for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-            if b - a >= SHINGLE_WORDS:
-                yield runs[a:b - SHINGLE_WORDS + 1]
+            if b - a >= size:
+                yield runs[a:b - size + 1]
             elif b > a:
                 yield splitmix(np.atleast_1d((words[a:b] * _ORDER[:b - a]).sum(dtype=np.uint64) + np.uint64(b - a)))
             else:
