@@ -38,6 +38,8 @@ LEAST_SHINGLES = 9
 #: Counters of the table that orders the shingles; it is sent to every task, a byte each.
 COUNTERS = 1 << 20
 PARITY_BITS = 1024
+#: Entries of an index list that is not cut into blocks.
+BLOCK_ENTRIES = 100
 #: Blocks that the positions of an index list are cut into, per nineteenth of a set.
 POSITION_BLOCKS = 4
 #: Sets of one component that a task compares with as many others.
@@ -89,20 +91,21 @@ def _index(texts: DataFrame, levels: np.ndarray) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, firsts = [], [], []
+            sizes, sums, firsts, parities = [], [], [], []
             for shingles in _sets(batch.column(1)):
                 sizes.append(len(shingles))
                 sums.append(_identity(shingles))
+                parities.append(_parity(shingles))
                 if len(shingles) < LEAST_SHINGLES:
                     firsts.append(shingles[:0])
                     continue
                 order = (shared.value[_counter(shingles)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))
                 firsts.append(shingles[np.argsort(order, kind="stable")[:len(shingles) // 10 + 1]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), _numbers(sums), _lists(firsts)],
-                ["doc_id", "n_shingles", "set_sum", "first"])
+                [batch.column(0), pa.array(sizes, pa.int64()), _numbers(sums), _lists(firsts), _lists(parities)],
+                ["doc_id", "n_shingles", "set_sum", "first", "parity"])
 
-    return texts.mapInArrow(index, "doc_id long, n_shingles long, set_sum long, first array<long>")
+    return texts.mapInArrow(index, "doc_id long, n_shingles long, set_sum long, first array<long>, parity array<long>")
 
 
 def _identity(shingles: np.ndarray) -> np.uint64:
@@ -110,14 +113,35 @@ def _identity(shingles: np.ndarray) -> np.uint64:
     return (shingles * (shingles >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(_sets(batch.column(1)))
-        bits = [np.packbits((np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).astype(np.uint8))
-                .view(np.int64) for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(list(map(len, sets)), pa.int64()), _numbers(map(_identity, sets)), _lists(sets), _lists(bits)],
-            ["id", "n", "set_sum", "shingles", "parity"])
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap whose bits tell whether an odd number of shingles falls on them."""
+    counts = np.bincount((shingles >> np.uint64(20) & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _full_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full sets ``id, set_sum, n, shingles`` of the documents named by ``ids (id)``, and perhaps of some more.
+
+    A bitmap of the wanted ids, of a fixed size, goes to every task, so that no text has to move.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(COUNTERS * 4)).cast("int")
+
+    wanted = np.zeros(COUNTERS * 4, np.bool_)
+    wanted[ids.select(place("id").alias("place")).distinct().toArrow()["place"].to_numpy()] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        may_be = np.unpackbits(shared.value).astype(np.bool_)
+        for batch in batches:
+            batch = batch.filter(pa.array(may_be[batch.column(2).to_numpy()]))
+            sets = list(_sets(batch.column(1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), _numbers(map(_identity, sets)), pa.array(list(map(len, sets)), pa.int64()), _lists(sets)],
+                ["id", "set_sum", "n", "shingles"])
+
+    return (texts.filter("doc_id IS NOT NULL").withColumn("place", place("doc_id"))
+            .mapInArrow(read, "id long, set_sum long, n long, shingles array<long>"))
 
 
 def may_link(a: str, b: str) -> Column:
@@ -132,29 +156,48 @@ def _prefixed(sets: DataFrame, prefix: str, *columns: str) -> DataFrame:
     return sets.select(*[F.col(c).alias(prefix + c) for c in columns])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a_id, b_id)`` whose sets link; ``a_id`` may be the same in very many of them."""
-    members = pairs.join(_prefixed(sets, "b_", "id", "n", "shingles"), "b_id")
-    both = lookup_join(members, _prefixed(sets, "a_", "id", "n", "shingles"), "a_id", "inner")
-    sizes = F.col("a_n") + F.col("b_n")
-    return both.filter((sizes - 2 * F.size(F.array_intersect("a_shingles", "b_shingles"))) * LIMIT <= sizes).select("a_id", "b_id")
+def _compared(pairs: DataFrame, sets: DataFrame, classes: DataFrame, stager: Stager, name: str) -> DataFrame:
+    """``pairs (a_id, b_id)`` with ``a_n, b_n`` and the shingles that only one of both classes has.
+
+    A pair comes again for each row that repeats one of its documents.
+    """
+    keys = classes.select("id", "set_sum")
+    pairs = stager.stage(pairs.join(_prefixed(keys, "b_", "id", "set_sum"), "b_id"), f"{name}-pairs", pinned=True)
+    firsts = stager.stage(pairs.select(F.col("a_id").alias("id")).distinct().join(keys, "id"), f"{name}-firsts", pinned=True)
+    columns = ["id", "set_sum", "n", "shingles"]
+    members = pairs.join(_prefixed(sets, "b_", *columns), ["b_id", "b_set_sum"]).drop("b_set_sum")
+    centres = _prefixed(sets.join(firsts, ["id", "set_sum"], "left_semi"), "a_", "id", "n", "shingles")
+    apart = F.concat(F.array_except("a_shingles", "b_shingles"), F.array_except("b_shingles", "a_shingles"))
+    return members.join(centres, "a_id").select("a_id", "b_id", "a_n", "b_n", apart.alias("difference"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, classes: DataFrame, stager: Stager, name: str) -> DataFrame:
+    """The pairs whose sets link, with their difference."""
+    compared = _compared(pairs, sets, classes, stager, name)
+    return stager.stage(compared.filter(F.size("difference") * LIMIT <= F.col("a_n") + F.col("b_n")), name, pinned=True)
 
 
 def _blocks(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Index lists cut into blocks ``(shingle, size_block, position_block)``, and each entry with the blocks it must meet.
+    """Entries of index lists by block ``(shingle, size_block, position_block)``, and each with the blocks it must meet.
 
-    ``lists`` has ``shingle, position, id, n``. A partner has 0.9 to 1 / 0.9 times the size, and the
-    positions of a pair's first shared shingle add up to at most a nineteenth of the summed sizes.
+    ``lists`` has ``shingle, entries, position, id, n``. A partner has 0.9 to 1 / 0.9 times the size, and
+    the positions of a pair's first shared shingle add up to at most a nineteenth of the summed sizes.
+    Short lists are one block.
     """
-    size_block = F.floor(F.log(F.col("n")) / F.log(F.lit(10 / 9))).cast("int")
+    long = F.col("entries") > BLOCK_ENTRIES
     share = F.col("position") * LIMIT / F.col("n")
-    entries = lists.withColumn("size_block", size_block)
-    stored = entries.withColumn("position_block", F.floor(share * POSITION_BLOCKS).cast("int"))
-    left_over = (1 + 10 / 9 - share) / 0.9
-    meets = (entries.withColumn("left_over", F.floor(left_over * POSITION_BLOCKS).cast("int")).filter("left_over >= 0")
-             .withColumn("position_block", F.explode(F.sequence(F.lit(0), F.col("left_over")))).drop("left_over")
-             .withColumn("size_block", F.explode(F.array(*[F.col("size_block") + i for i in (-1, 0, 1)]))))
-    return stored, meets
+    size_block = F.when(long, F.floor(F.log(F.col("n")) / F.log(F.lit(10 / 9)))).otherwise(0).cast("int")
+    stored = (lists.withColumn("size_block", size_block)
+              .withColumn("position_block", F.when(long, F.floor(share * POSITION_BLOCKS)).otherwise(0).cast("int")))
+    left_over = F.floor((1 + 10 / 9 - share) / 0.9 * POSITION_BLOCKS).cast("int")
+    sizes = F.when(long, F.array(*[size_block + i for i in (-1, 0, 1)])).otherwise(F.array(F.lit(0)))
+    positions = F.when(~long, F.array(F.lit(0))).when(left_over >= 0, F.sequence(F.lit(0), left_over))
+    return stored, (lists.withColumn("position_block", F.explode(positions)).withColumn("size_block", F.explode(sizes)))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Every id in some pairs, once: ``(id)``."""
+    return pairs.select(F.explode(F.array("a_id", "b_id")).alias("id")).distinct()
 
 
 def _grouped(links: DataFrame, classes: DataFrame, stager: Stager, name: str) -> DataFrame:
@@ -201,18 +244,21 @@ def _count_links(table: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array([f[0] for f in found], pa.int64()), "linked": pa.array([f[1] for f in found], pa.int64())})
 
 
-def _link_counts(groups: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _link_counts(groups: DataFrame, classes: DataFrame, links: DataFrame, sets: DataFrame, stager: Stager) -> DataFrame:
     """``id, linked``: documents that each class of a component links with, its own among them."""
-    members = groups.join(classes.select("id", "copies"), "id")
+    members = groups.join(classes.select("id", "copies", F.col("n_shingles").alias("n")), "id")
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("members"), F.sum("copies").alias("documents"))
-    placed = lookup_join(members, sizes, "component", "inner")
+    placed = stager.stage(lookup_join(members, sizes, "component", "inner"), "placed", pinned=True)
     # two classes in one component are linked
     few = placed.filter("members <= 2").select("id", F.col("documents").alias("linked"))
-    with_sets = placed.filter("members > 2").join(sets.select("id", "n", "shingles"), "id")
-    centres = sets.select(F.col("id").alias("component"), F.col("shingles").alias("centre"))
-    difference = F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))
-    differing = (lookup_join(with_sets, centres, "component", "inner")
-                 .select("component", "id", "copies", "n", difference.alias("difference"),
+    # differences from the component's smallest id: most are known from the links, the others are worked out
+    many = placed.filter("members > 2")
+    pairs = many.select(F.col("component").alias("a_id"), F.col("id").alias("b_id"))
+    known = links.join(pairs, ["a_id", "b_id"], "left_semi").select("b_id", "difference")
+    unknown = pairs.join(links, ["a_id", "b_id"], "left_anti").filter("a_id != b_id")
+    differences = known.unionByName(_compared(unknown, sets, classes, stager, "centres").select("b_id", "difference"))
+    differing = (many.join(differences.withColumnRenamed("b_id", "id"), "id", "left").dropDuplicates(["id"])
+                 .select("component", "id", "copies", "n", F.coalesce("difference", F.array().cast("array<long>")).alias("difference"),
                          F.ceil(F.col("members") / SETS_PER_TASK).cast("int").alias("cells"))
                  .withColumn("weight", F.size("difference") * LIMIT - F.col("n"))
                  .withColumn("cell", F.pmod(F.xxhash64("id"), "cells").cast("int")))
@@ -229,9 +275,9 @@ def _link_counts(groups: DataFrame, classes: DataFrame, sets: DataFrame) -> Data
     bundles = sizes.filter("members > 2").select(F.greatest(F.lit(1), F.ceil(F.sum("members") / SETS_PER_TASK)).alias("bundles"))
     bundle = F.when(F.col("cells") > 1, F.xxhash64("component", "row", "column")).otherwise(
         F.pmod(F.xxhash64("component"), bundles.scalar()))
-    many = (dealt.withColumn("bundle", bundle).groupBy("bundle").applyInArrow(_count_links, "id long, linked long")
+    counted = (dealt.withColumn("bundle", bundle).groupBy("bundle").applyInArrow(_count_links, "id long, linked long")
             .groupBy("id").agg(F.sum("linked").alias("linked")))
-    return few.unionByName(many)
+    return few.unionByName(counted)
 
 
 def ngram_links(docs: DataFrame) -> DataFrame:
@@ -251,45 +297,51 @@ def ngram_links(docs: DataFrame) -> DataFrame:
     classes = stager.stage(named.filter("n_shingles > 0").groupBy("n_shingles", "set_sum")
                            .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "classes", pinned=True)
 
-    # index lists of two or more sets
+    # Index lists of two or more sets. Of lists with the same sets, only the one of the earliest
+    # shingle stays: it comes first in all of them.
     firsts = (indexed.join(classes.select(F.col("id").alias("doc_id"), "set_sum", "n_shingles"), ["doc_id", "set_sum", "n_shingles"])
-              .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "first").dropDuplicates(["id"]))
+              .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "first", "parity").dropDuplicates(["id"]))
+    firsts = stager.stage(firsts, "firsts", pinned=True)
     entries = firsts.select("id", "n", F.posexplode("first").alias("position", "shingle"))
-    common = (entries.groupBy("shingle").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("entries"))
-              .filter("entries > 1").drop("entries"))
+    common = (entries.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("entries"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("id").alias("least"),
+        F.sum("position").alias("positions")).filter("entries > 1")
+        .groupBy("entries", "ids", "least").agg(F.min_by("shingle", "positions").alias("shingle")).drop("ids"))
     lists = stager.stage(entries.join(common, "shingle"), "lists", pinned=True)
     listed = lists.select("id").distinct()
-    chosen = classes.join(listed, "id", "left_semi").select("id", "set_sum", F.col("n_shingles").alias("n"))
-    sets = stager.stage(texts.withColumnRenamed("doc_id", "id").join(chosen.select("id"), "id", "left_semi")
-                        .mapInArrow(_full_sets, "id long, n long, set_sum long, shingles array<long>, parity array<long>")
-                        .join(chosen, ["id", "set_sum", "n"], "left_semi").dropDuplicates(["id"]).drop("set_sum"), "sets", pinned=True)
-    parities = sets.select("id", "n", "parity")
+    parities = firsts.select("id", "n", "parity")
 
-    # each set against the smallest id of its lists
+    # each set against the smallest id of its lists that may link
     near = lists.filter("id != least").select(F.col("least").alias("a_id"), F.col("id").alias("b_id")).distinct()
-    likely = (near.join(_prefixed(parities, "a_", *parities.columns), "a_id").join(_prefixed(parities, "b_", *parities.columns), "b_id")
-              .filter(may_link("a_", "b_")).select("a_id", "b_id"))
-    links = stager.stage(_confirmed(likely, sets), "links", pinned=True)
+    near = stager.stage(
+        near.join(_prefixed(parities, "a_", *parities.columns), "a_id").join(_prefixed(parities, "b_", *parities.columns), "b_id")
+        .filter(may_link("a_", "b_")).groupBy("b_id").agg(F.min("a_id").alias("a_id")), "near", pinned=True)
+    sets = stager.stage(_full_sets(texts, _ends(near)), "sets", pinned=True)
+    links = _confirmed(near, sets, classes, stager, "links")
     groups = _grouped(links, listed, stager, "first-groups")
 
     # lists that still hold sets of several components, block by block
     placed = lists.drop("least").join(groups, "id")
     apart = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("shingle"))
-    apart = stager.stage(placed.join(apart, "shingle").join(parities.drop("n"), "id").join(firsts.drop("n"), "id"), "apart", pinned=True)
+    apart = stager.stage(placed.join(apart, "shingle").join(firsts.select("id", "parity"), "id"), "apart", pinned=True)
     stored, meets = _blocks(apart)
-    key, sides = ["shingle", "size_block", "position_block"], ["id", "n", "position", "component", "parity", "first"]
+    key, sides = ["shingle", "size_block", "position_block"], ["id", "n", "position", "component", "parity"]
     left, right = meets.select(*key, *[F.col(c).alias(f"a_{c}") for c in sides]), stored.select(*key, *[F.col(c).alias(f"b_{c}") for c in sides])
     sizes = F.col("a_n") + F.col("b_n")
-    rest = (left.join(right, [left[k] == right[k] for k in key] + [
+    rest = stager.stage(left.join(right, [left[k] == right[k] for k in key] + [
         F.col("a_id") < F.col("b_id"), F.col("a_component") != F.col("b_component"),
         (F.col("a_position") + F.col("b_position")) * LIMIT <= sizes, F.abs(F.col("a_n") - F.col("b_n")) * LIMIT <= sizes,
-        may_link("a_", "b_"), F.array_intersect("a_first", "b_first")[0] == left["shingle"]]).select("a_id", "b_id"))
-    more = stager.stage(_confirmed(stager.stage(rest, "rest", pinned=True), sets), "more-links", pinned=True)
+        may_link("a_", "b_")]).select("a_id", "b_id").distinct(), "rest", pinned=True)
+    missing = _ends(rest).join(_ends(near), "id", "left_anti")
+    if not missing.isEmpty():
+        sets = sets.unionByName(stager.stage(_full_sets(texts, missing), "more-sets", pinned=True))
+    more = _confirmed(rest, sets, classes, stager, "more-links")
     if not more.isEmpty():
-        groups = _grouped(links.unionByName(more), listed, stager, "groups")
+        links = links.unionByName(more)
+        groups = _grouped(links, listed, stager, "groups")
 
-    linked = _link_counts(groups, classes, sets)
+    linked = _link_counts(groups, classes, links, sets, stager)
     found = stager.stage(classes.join(groups, "id", "left").join(linked, "id", "left").select(
         F.struct("n_shingles", "set_sum").alias("set"), F.coalesce("component", "id").alias("component_id"),
         (F.coalesce("linked", "copies") - 1).alias("n_links")), "classes-found", pinned=True)

@@ -55,10 +55,10 @@ def edited_copies(rng, n, words_each, edits):
     return out
 
 
-@pytest.mark.parametrize("per_task, blocks", [(2000, 4), (7, 3)])
-def test_ngram_join_equals_brute_force(spark, monkeypatch, per_task, blocks):
+@pytest.mark.parametrize("per_task, uncut", [(2000, 100), (7, 3)])
+def test_ngram_join_equals_brute_force(spark, monkeypatch, per_task, uncut):
     monkeypatch.setattr(ngram_join, "SETS_PER_TASK", per_task)
-    monkeypatch.setattr(ngram_join, "POSITION_BLOCKS", blocks)
+    monkeypatch.setattr(ngram_join, "BLOCK_ENTRIES", uncut)
     rng = random.Random(per_task)
     texts = list(ODD_TEXTS)
     for n, size, edits in ((40, 150, 6), (25, 60, 3), (30, 12, 1), (20, 400, 25)):
