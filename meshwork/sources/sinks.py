@@ -78,3 +78,9 @@ def read_back_sizes(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("line"), "\t,")
     return read_text_lines(spark, path).select(
         parts[0].cast("bigint").alias("component"), parts[1].cast("bigint").alias("size"), "line")
+
+
+def write_adjacency(adj: DataFrame, path: str) -> None:
+    """Write ``(id, neighbors)`` rows as ``id,n1,n2,...`` lines, the graph jobs' input format."""
+    line = F.concat_ws(",", F.col("id").cast("string"), F.col("neighbors").cast("array<string>"))
+    adj.select(line.alias("line")).write.mode("errorifexists").text(path)
