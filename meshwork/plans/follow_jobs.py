@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meshwork.operators import graph as g
 from meshwork.operators import skew
+from meshwork.operators.influence import pagerank
 from meshwork.operators.iterate import Stager
 from meshwork.session import checkpoint_root, work_path
 from meshwork.sources import sinks
@@ -178,47 +179,6 @@ def approx_follower_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
 # ---------------------------------------------------------------- influence
 
 
-def pagerank(pairs: DataFrame, users: DataFrame, damping: float = 0.85, tol: float = 1e-5,
-             max_iter: int = 300, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
-    """PageRank by iterated sparse matrix-vector products: ``(id, rank)``.
-
-    Solves ``r(v) = (1-d)/N + d * (sum_{u->v} r(u)/out(u) + D/N)``, where ``D`` is the rank held
-    by users without outgoing arcs. Each iteration is one join of the arc table with the rank
-    vector and one aggregation by target; the dangling mass ``D`` and the largest relative
-    change are gathered while the new vector is written, so an iteration is a single job.
-    Stops when no rank moves by more than ``tol`` of itself; the remaining error is then about
-    ``tol * d / (1 - d)`` relative. Raises ``NotConvergedError`` after ``max_iter`` iterations.
-    """
-    spark = pairs.sparkSession
-    checkpoint_root(spark)
-    stager = Stager(spark, "pagerank", keep=3)
-    arcs = stager.stage(pairs.select("src", "dst").distinct(), "arcs", pinned=True)
-    out = arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
-    hot = skew.nonempty_or_none(stager.stage(
-        skew.hot_keys_one_sided(out.withColumnRenamed("id", "src"), "src", "out", rows_per_task),
-        "hubs", pinned=True))
-    n = users.count()
-    if n == 0:
-        return spark.createDataFrame([], "id bigint, rank double")
-    base = users.select("id").join(out, "id", "left").select("id", F.coalesce("out", F.lit(0)).alias("out"))
-    dangling_mass = F.sum(F.when(F.col("out") == 0, F.col("rank")))
-    ranks, m = stager.stage_observed(base.withColumn("rank", F.lit(1.0 / n)), "r-0", dangling=dangling_mass)
-    for it in range(1, max_iter + 1):
-        const = (1.0 - damping) / n + damping * float(m["dangling"] or 0.0) / n
-        shares = ranks.filter(F.col("out") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share"))
-        incoming = (skew.grid_join(arcs, shares, "src", hot, "inner", left_spread=["dst"], right_spread=["share"])
-                    .groupBy("dst").agg(F.sum("share").alias("s")))
-        nxt = (ranks.join(incoming, ranks["id"] == incoming["dst"], "left")
-               .select("id", "out", (F.lit(const) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("_prev")))
-        ranks, m = stager.stage_observed(nxt, f"r-{it}", dangling=dangling_mass,
-                                         change=F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")))
-        if float(m["change"] or 0.0) <= tol:
-            stager.keep_last()
-            return ranks.select("id", "rank")
-    raise g.NotConvergedError(f"PageRank did not settle within {max_iter} iterations")
-
-
 def follow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Influence score of each user: PageRank of the follow graph with damping 0.85."""
     pairs = follow_pairs(_arcs(spark, tables_dir))

@@ -3,6 +3,7 @@
 import math
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -62,3 +63,18 @@ def java_double(v: float) -> str:
             return sign + digits[:exp + 1].ljust(exp + 1, "0") + "." + (digits[exp + 1:] or "0")
         return sign + "0." + "0" * (-exp - 1) + digits
     return sign + digits[0] + "." + (digits[1:] or "0") + "E" + str(exp)
+
+
+def exact_ranks(pairs: list[tuple[int, int]]) -> dict[int, float]:
+    """PageRank with damping 0.85 of distinct follows, by solving its equations."""
+    ids = sorted({x for p in pairs for x in p})
+    idx = {v: k for k, v in enumerate(ids)}
+    n = len(ids)
+    out = np.zeros(n)
+    for a, _ in pairs:
+        out[idx[a]] += 1
+    m = np.zeros((n, n))
+    for a, b in pairs:
+        m[idx[b], idx[a]] += 0.85 / out[idx[a]]
+    m += 0.85 * np.outer(np.ones(n), (out == 0).astype(float)) / n
+    return dict(zip(ids, np.linalg.solve(np.eye(n) - m, np.full(n, 0.15 / n))))

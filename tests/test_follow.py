@@ -2,9 +2,9 @@ import datetime as dt
 import random
 from collections import Counter
 
-import numpy as np
 from pyspark.sql import functions as F
 
+from helpers import exact_ranks
 from meshwork.plans import follow_jobs as fj
 
 ARC_SCHEMA = "event_id bigint, src bigint, dst bigint, event_time timestamp, ingest_time timestamp"
@@ -61,21 +61,11 @@ def test_pagerank_matches_exact_solution(spark):
     rnd = random.Random(11)
     pairs = sorted({(rnd.randrange(30), rnd.randrange(30)) for _ in range(90)})
     pairs = [(a, b) for a, b in pairs if a != b]
-    ids = sorted({x for p in pairs for x in p})
-    idx = {v: k for k, v in enumerate(ids)}
-    n = len(ids)
-    out = np.zeros(n)
-    for a, _ in pairs:
-        out[idx[a]] += 1
-    m = np.zeros((n, n))
-    for a, b in pairs:
-        m[idx[b], idx[a]] += 0.85 / out[idx[a]]
-    m += 0.85 * np.outer(np.ones(n), (out == 0).astype(float)) / n
-    exact = np.linalg.solve(np.eye(n) - m, np.full(n, 0.15 / n))
+    exact = exact_ranks(pairs)
     df = spark.createDataFrame(pairs, "src bigint, dst bigint")
-    users = spark.createDataFrame([(v,) for v in ids], "id bigint")
+    users = spark.createDataFrame([(v,) for v in exact], "id bigint")
     got = {r.id: r.rank for r in fj.pagerank(df, users, rows_per_task=2).collect()}
-    assert max(abs(got[v] - exact[idx[v]]) / exact[idx[v]] for v in ids) < 1e-3
+    assert max(abs(got[v] - exact[v]) / exact[v] for v in exact) < 1e-3
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
