@@ -237,8 +237,8 @@ def _star_stats(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100, *,
-                         rows_per_task: int = skew.ROWS_PER_TASK,
-                         rounds_run: list | None = None, stage_dir: str | None = None) -> DataFrame:
+                         rows_per_task: int = skew.ROWS_PER_TASK, rounds_run: list | None = None,
+                         edges_left: list | None = None, stage_dir: str | None = None) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
 
     ``edges`` is ``(src, dst)`` in any direction (repeats and self-loops allowed); ``vertices``
@@ -246,27 +246,39 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
 
     Each round runs large-star (link every larger neighbor of a vertex to the least vertex of
     its neighborhood) then small-star (link a vertex and its smaller neighbors to the least of
-    them). The fixed point is a forest of stars, each centred on its component's smallest id;
-    it is detected exactly from per-vertex neighbor counts. Raises ``NotConvergedError`` if
-    ``max_rounds`` is reached first. Round tables go under ``stage_dir`` (default: the shared
-    working folder).
+    them). A vertex whose only neighbor is smaller is settled: its component is that neighbor's,
+    whatever becomes of it. Once half of the edges lead to settled vertices, these are set aside with
+    their neighbor and leave the loop, so that it carries at most twice the edges still at work. It
+    ends when all vertices with edges are settled, and labels them then. Raises ``NotConvergedError`` if
+    ``max_rounds`` is reached first. ``rounds_run`` and ``edges_left``, if given, receive the number
+    of rounds and the edges at the start of each. Round tables go under ``stage_dir`` (default:
+    the shared working folder).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     stager = Stager(spark, "components", keep=3, base=stage_dir)
     e = stager.stage(undirected_edges(edges).select(F.col("v").alias("a"), F.col("u").alias("b")), "e-0")
-    converged = False
-    for r in range(1, max_rounds + 1):
+    settled: list[DataFrame] = []
+    for r in range(1, max_rounds + 2):
         st = _star_stats(e).persist(StorageLevel.MEMORY_AND_DISK)
-        not_star = (F.col("n_small") > 1) | ((F.col("n_small") >= 1) & (F.col("n_large") >= 1))
-        check = st.agg(F.count_if(not_star).alias("open"), F.max("n_large").alias("big_large"),
-                       F.max("n_small").alias("big_small")).first()
-        if not check["open"]:
+        is_settled = (F.col("n_small") == 1) & (F.col("n_large") == 0)
+        check = st.agg(F.sum("n_small").alias("edges"), F.count_if(is_settled).alias("settled"),
+                       F.max("n_large").alias("big_large"), F.max("n_small").alias("big_small")).first()
+        if edges_left is not None and check["edges"]:
+            edges_left.append(check["edges"])
+        leaving = 2 * check["settled"] >= (check["edges"] or 0) > 0
+        if leaving:
+            settled.append(stager.stage(st.filter(is_settled).select(F.col("x").alias("id"), F.col("m").alias("component")),
+                                        f"settled-{r}", pinned=True))
+        if check["settled"] == (check["edges"] or 0):
             st.unpersist()
-            converged = True
             if rounds_run is not None:
                 rounds_run.append(r - 1)
             break
+        if r > max_rounds:
+            raise NotConvergedError(f"connected components did not converge within {max_rounds} rounds")
+        if leaving:
+            e = e.join(settled[-1].select(F.col("id").alias("a")), "a", "left_anti")
         # large-star: every edge (a, b) becomes (a, m(b)), m(b) the least neighbor of b or b itself
         hot_b = None
         if (check["big_large"] or 0) > rows_per_task:
@@ -294,11 +306,27 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         st2.unpersist()
         large.unpersist()
         st.unpersist()
-    if not converged:
-        raise NotConvergedError(f"connected components did not converge within {max_rounds} rounds")
+    labels = vertices.select("id", F.col("id").alias("component")).limit(0) if not settled else _followed(settled, stager, rows_per_task)
     stager.keep_last()
-    return (vertices.select("id").join(e, vertices["id"] == e["a"], "left")
-            .select("id", F.coalesce("b", "id").alias("component")))
+    return (vertices.select("id").join(labels.withColumnRenamed("component", "_c"), "id", "left")
+            .select("id", F.coalesce("_c", "id").alias("component")))
+
+
+def _followed(settled: list[DataFrame], stager: Stager, rows_per_task: int) -> DataFrame:
+    """Settled vertices ``(id, component)`` with the last vertex that their neighbors' neighbors lead to.
+
+    Each vertex was settled once, before its neighbor. A pass doubles how far all of them look ahead.
+    """
+    ahead = settled[0]
+    for later in settled[1:]:
+        ahead = ahead.unionByName(later)
+    for step in range((len(settled) - 1).bit_length()):
+        further = ahead.select(F.col("id").alias("component"), F.col("component").alias("_further"))
+        ahead = stager.stage(skew.lookup_join(ahead, further, "component", rows_per_task=rows_per_task)
+                             .select("id", F.coalesce("_further", "component").alias("component")), f"ahead-{step}", pinned=True)
+    if len(settled) == 1:
+        ahead = stager.stage(ahead, "ahead", pinned=True)
+    return ahead
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:

@@ -176,3 +176,24 @@ def test_loops_leave_one_table(spark, scratch):
         labels = _labels(spark, SMALL_GRAPH, rounds, stage_dir=f"{scratch}/{name}")
         assert labels == {v: 0 if v in (0, 8, 9) else 1 for v in range(10)}
         assert len(list(Path(scratch, name).glob("*/*"))) == 1
+
+
+def test_component_rounds_carry_fewer_edges_as_vertices_settle(spark):
+    # a made-up hub with many followers, a chain and a grid of crossing links
+    pairs = [(0, v) for v in range(1, 300)] + [(v, v + 1) for v in range(1000, 1200)]
+    pairs += [(2000 + v, 2000 + (v * 17 + 5) % 150) for v in range(150)] + [(5, 1100)]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    left, rounds = [], []
+    labels = g.connected_components(edges, g.arc_vertices(edges), edges_left=left, rounds_run=rounds)
+    assert left == sorted(left, reverse=True) and left[-1] < left[0] / 2 and len(left) == rounds[0] + 1
+    parent = {v: v for p in pairs for v in p}
+
+    def root(v):
+        while parent[v] != v:
+            v = parent[v]
+        return v
+
+    for a, b in pairs:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    assert rows(labels) == sorted((v, root(v)) for v in parent)
