@@ -32,7 +32,7 @@ HELD_OUT_FOLD, FOLDS = 2, 7
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
 CHUNK_TOKENS, CHUNK_DOCS = 1_000_000, 1 << 14
-PARTITION_TOKENS = 1_500_000
+PARTITION_TOKENS = 1_000_000
 #: Bytes of text whose tokens are held at once, unless one text is longer.
 SLICE_BYTES = 6_000_000
 _TRAINING = np.uint16(1 << 15)
@@ -123,8 +123,8 @@ def _pack(partitions: int, frequent: np.ndarray):
     """Cuts texts into chunks and packs their word pairs by partition.
 
     A row holds, for one chunk and partition, the distinct words with their numbers of contexts,
-    the contexts, how many documents have each pair, those documents' places in the chunk, and how
-    often they have it.
+    the contexts, how many documents have each pair, those documents' places among the row's own, and
+    how often they have it.
     """
     schema = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in _PACKED]])
 
@@ -145,7 +145,7 @@ def _pack(partitions: int, frequent: np.ndarray):
                 part = home[word]
                 spread = np.isin(vocabulary, frequent)[word]
                 part[spread] = home[context[spread]]
-                order = np.argsort(part.astype(np.uint16), kind="stable")
+                order = np.argsort(part.astype(np.min_scalar_type(partitions)), kind="stable")
                 # 21 bits for a word, 21 for its context and 14 for the document
                 tokens = (word << np.uint64(35) | context << np.uint64(14) | doc)[order]
                 ends = np.cumsum(np.bincount(part.astype(np.int64), minlength=partitions))
@@ -155,10 +155,11 @@ def _pack(partitions: int, frequent: np.ndarray):
                         continue
                     triples, times = _totals(tokens[low:high])
                     pairs, pair_docs = _totals(triples >> np.uint64(14))
-                    docs = (triples & np.uint64(CHUNK_DOCS - 1)).astype(np.uint16)
+                    docs = (triples & np.uint64(CHUNK_DOCS - 1)).astype(np.int64)
+                    used, place = np.unique(docs, return_inverse=True)
                     words, word_pairs = _totals(pairs >> np.uint64(21))
-                    rows.append((p, doc_keys[row[a]:row[b - 1] + 1], vocabulary[words], word_pairs, vocabulary[pairs & np.uint64((1 << 21) - 1)],
-                                 pair_docs, docs | marks[row[a] + docs], times))
+                    rows.append((p, doc_keys[row[a] + used], vocabulary[words], word_pairs, vocabulary[pairs & np.uint64((1 << 21) - 1)],
+                                 pair_docs, place.astype(np.uint16) | marks[row[a] + docs], times))
                 yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *[
                     pa.array([_squeezed(r[k], t) for r in rows], pa.binary()) for k, t in enumerate(_PACKED.values(), 1)]],
                     schema=schema)
