@@ -19,10 +19,12 @@ from meshwork.session import remove_own_path, work_path
 class Stager:
     """Writes successive round tables of one loop and keeps only the latest ``keep`` of them."""
 
-    def __init__(self, spark: SparkSession, name: str, keep: int = 2, base: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, keep: int = 2, base: str | None = None, compression: str | None = None):
         self.spark = spark
         self.base = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}" if base else work_path(spark, name)
         self.keep = keep
+        #: Codec of the tables; by default that of the session.
+        self.compression = compression or spark.conf.get("spark.sql.parquet.compression.codec")
         self._written: list[str] = []
         self._own: set[str] = set()
         self.last_path: str | None = None
@@ -33,7 +35,7 @@ class Stager:
         A ``pinned`` table (a loop invariant such as the arc table) is kept for the whole run.
         """
         path = f"{self.base}/{tag or len(self._written)}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=self.compression)
         self._own.add(path)
         self.last_path = path
         if pinned:
