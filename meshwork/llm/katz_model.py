@@ -32,7 +32,7 @@ HELD_OUT_FOLD, FOLDS = 2, 7
 DISCOUNTED = 5
 START, END = np.uint64(1), np.uint64(2)
 CHUNK_TOKENS, CHUNK_DOCS = 1_000_000, 1 << 14
-PARTITION_TOKENS = 1_000_000
+PARTITION_TOKENS = 1_250_000
 #: Bytes of text whose tokens are held at once, unless one text is longer.
 SLICE_BYTES = 6_000_000
 _TRAINING = np.uint16(1 << 15)
@@ -254,7 +254,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     single words with one added to every count. A null text counts as empty and has an end only.
     Rows that repeat an id, or have none, are scored one by one. Other columns are ignored.
     """
-    stager = Stager(docs.sparkSession, "katz")
+    stager = Stager(docs.sparkSession, "katz", compression="zstd")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # rows with the same key are equal, and so are their scores
     rows = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), text.alias("text"),
