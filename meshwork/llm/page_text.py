@@ -1,13 +1,15 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
 Two passes over the pages. The first hashes the subtree of every element and counts, per host,
-the pages that hold it. Subtrees on many pages of a host are its template; how many grows only with
-the square root of the host's pages, so that a part of a large site can have a template of its own.
+the different pages that hold it; copies of one page count once. Subtrees on many pages of a host are
+its template; how many grows only with the square root of the host's pages, so that a part of a large
+site can have a template of its own.
 Each page then gets those of its own subtrees that are template, and the second pass reads
 each page again and leaves out the template along with everything that its markup names as a
 menu, header, footer, sidebar, notice, advert, form, script or comment. A class or id is a weak
 sign, since wrappers carry such words too (``content has-sidebar``): an element that holds an article
-or most of the page's text outside links stays, whatever its class and id.
+or most of the page's text outside links stays, whatever its class and id. So does a form around
+such text, since some sites wrap the whole page in one.
 
 Inside an article only elements without paragraphs, headings or lists are taken for template, since
 a site may print one paragraph, or one whole article, on many pages.
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,8 +34,12 @@ from meshwork.operators.skew import grid_join, hot_keys_one_sided
 PAGES_PER_TASK = 2000
 #: A subtree is template if it is on this many pages of a host, and on the square root of their number.
 TEMPLATE_PAGES = 10
+#: Articles hold only teasers if the text beside them is this many times as long.
+TEASER_SHARE = 2
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>""", re.S)
+#: A comment, tag or declaration. A quotation mark counts only behind "=", as in browsers; one that is never closed doesn't.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>=]++|=\s*+(?>"[^"]*"|'[^']*'|))*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
+                   re.S)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "ul", "ol", "dl", "dt", "dd", "table", "tr",
@@ -43,7 +50,7 @@ SPACING = {"br", "td", "th", "img", "option"}
 #: An opening tag that ends an open element of the same group, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "aside", "nav", "main", "body", "footer", "header"}
-ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"} | RAW
+ASIDE_TAGS = {"nav", "header", "footer", "aside", "button", "select", "dialog", "menu", "head"} | RAW
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu", "form"}
 ASIDE_NAMES = {
     "ad", "ads", "adv", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -51,7 +58,7 @@ ASIDE_NAMES = {
     "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "related", "replies",
     "reply", "responses", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget"}
-NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*+))?""")
 
 
 def is_aside(tag: str, attributes: str) -> bool:
@@ -60,7 +67,7 @@ def is_aside(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    for name, value in NAMED.findall(attributes):
+    for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ASIDE_ROLES:
             return True
@@ -68,38 +75,47 @@ def is_aside(tag: str, attributes: str) -> bool:
 
 
 def is_named_aside(tag: str, attributes: str) -> bool:
-    """Whether an element's class or id holds a word for something other than main text."""
+    """Whether an element is a form, or its class or id holds a word for something other than main text."""
+    if tag == "form":
+        return True
     if not attributes or tag in ("html", "body") or tag in ("article", "main") and "comment" not in attributes:
         return False
     return any(name.lower() in ("class", "id") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower()))
-               for name, value in NAMED.findall(attributes))
+               for name, value in ATTRIBUTE.findall(attributes))
 
 
 class _Named:
-    """An element named as an aside: the next one around it, whether it holds an article, and its text outside links."""
+    """An element named as an aside: the next one around it, whether it holds an article, and its text outside links.
+
+    In a form only text in paragraphs, headings and the like counts, since labels are no main text.
+    """
 
-    __slots__ = ("outer", "article", "size", "kept")
+    __slots__ = ("outer", "form", "article", "size", "kept")
 
-    def __init__(self, outer: _Named | None):
-        self.outer, self.article, self.size, self.kept = outer, False, 0, False
+    def __init__(self, outer: _Named | None, form: bool):
+        self.outer, self.form, self.article, self.size, self.kept = outer, form, False, 0, False
 
 
 class _Element:
-    __slots__ = ("tag", "aside", "named", "link", "article", "first", "content", "prose")
+    __slots__ = ("tag", "aside", "named", "link", "article", "in_prose", "first", "content", "prose")
 
-    def __init__(self, tag: str, aside: bool, named: _Named | None, link: bool, article: bool, first: int):
+    def __init__(self, tag: str, aside: bool, named: _Named | None, link: bool, article: bool, in_prose: bool, first: int):
         self.tag, self.aside, self.named, self.link, self.article, self.first = tag, aside, named, link, article, first
-        self.content, self.prose = [tag], tag in PROSE
+        self.content, self.prose, self.in_prose = [tag], tag in PROSE, in_prose
 
 
-def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
-    """Main text of a page, and the hashes of its subtrees that could be template.
+def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str, set[int], int]:
+    """Main text of a page, the hashes of its subtrees that could be template, and a hash of all its content.
 
     Subtrees whose hash is in ``template`` are left out of the text. Markup errors are taken as
-    browsers take them: open elements end with their parent, stray end tags are ignored.
+    browsers take them: open elements end with their parent, stray end tags are ignored. The time
+    grows with the page's length, however deep its elements are nested.
     """
-    root = _Element("", False, None, False, False, 0)
+    root = _Element("", False, None, False, False, False, 0)
     stack, subtrees = [root], set()
+    # where in the stack each tag is open, and where containers are
+    depths: defaultdict[str, list[int]] = defaultdict(list)
+    containers = [0]
     asides: list[_Named] = []
     blocks: list[tuple[bool, list[tuple[_Element, str]]]] = []
     line: list[tuple[_Element, str]] = []
@@ -114,10 +130,13 @@ def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str,
         if element.tag in BLOCKS:
             end_block()
         stack.pop()
-        key = xxhash.xxh64_intdigest("\0".join(element.content)) - (1 << 63)
+        depths[element.tag].pop()
+        if containers[-1] == len(stack):
+            containers.pop()
+        key = _content_hash(element)
         stack[-1].content.append(str(key))
         stack[-1].prose |= element.prose
-        own = element.tag in ("article", "main") or element.article and element.prose
+        own = element.tag in ("article", "main", "body", "html") or element.article and element.prose
         if len(element.content) > 1 and element.tag in BLOCKS and not own:
             subtrees.add(key)
             if key in template:
@@ -138,10 +157,11 @@ def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str,
         if not tag:
             continue
         if token[1]:
-            if any(e.tag == tag for e in stack[1:]):
-                while stack[-1].tag != tag:
+            # the end of <b> or <a> doesn't end a container opened inside it
+            if depths[tag] and (tag in BLOCKS or tag in ENDS or depths[tag][-1] > containers[-1]):
+                depth = depths[tag][-1]
+                while len(stack) > depth:
                     close()
-                close()
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
@@ -149,33 +169,46 @@ def read_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str,
             continue
         if tag in SPACING and not stack[-1].aside:
             line.append((stack[-1], " "))
-        ended = {"p"} if tag in BLOCKS else set()
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in ended or stack[depth].tag in ENDS.get(tag, ()):
-                while len(stack) > depth:
-                    close()
-                break
-            if stack[depth].tag in CONTAINERS:
-                break
+        ended = [depths[t][-1] for t in (*ENDS.get(tag, ()), *(("p",) if tag in BLOCKS else ())) if depths[t]]
+        if ended and max(ended) > containers[-1]:
+            depth = max(ended)
+            while len(stack) > depth:
+                close()
         if tag in BLOCKS:
             end_block()
         if tag not in VOID and not token[3].endswith("/"):
             parent = stack[-1]
             aside, named = parent.aside or is_aside(tag, token[3]), parent.named
             if not aside and is_named_aside(tag, token[3]):
-                named = _Named(named)
+                named = _Named(named, tag == "form")
                 asides.append(named)
             elif not aside and tag in ("article", "main") and named:
                 named.article = True
-            stack.append(_Element(tag, aside, named, parent.link or tag == "a", parent.article or tag in ("article", "main"), len(blocks)))
+            depths[tag].append(len(stack))
+            if tag in CONTAINERS:
+                containers.append(len(stack))
+            stack.append(_Element(tag, aside, named, parent.link or tag == "a", parent.article or tag in ("article", "main"),
+                                  parent.in_prose or tag in PROSE, len(blocks)))
     while len(stack) > 1:
         close()
     end_block()
     _weigh(asides, [piece for _, pieces in blocks for piece in pieces])
     texts = [(article, " ".join(html.unescape("".join(text for e, text in pieces if not e.named or e.named.kept)).split()))
              for article, pieces in blocks]
-    chosen = [text for article, text in texts if article and text] or [text for _, text in texts if text]
-    return "\n\n".join(chosen), subtrees
+    in_articles = [text for article, text in texts if article and text]
+    # a page may tell its story outside the elements marked as articles, which then hold teasers
+    beside = sum(_letters(text) for article, pieces in blocks if not article for e, text in pieces if not e.named and not e.link)
+    if not in_articles or beside > TEASER_SHARE * sum(map(_letters, in_articles)):
+        in_articles = [text for _, text in texts if text]
+    return "\n\n".join(in_articles), subtrees, _content_hash(root)
+
+
+def _content_hash(element: _Element) -> int:
+    return xxhash.xxh64_intdigest("\0".join(element.content)) - (1 << 63)
+
+
+def _letters(text: str) -> int:
+    return len("".join(text.split()))
 
 
 def _weigh(asides: list[_Named], pieces: list[tuple[_Element, str]]) -> None:
@@ -185,9 +218,9 @@ def _weigh(asides: list[_Named], pieces: list[tuple[_Element, str]]) -> None:
     total = 0
     for element, text in pieces:
         if not element.link:
-            size = len("".join(text.split()))
+            size = _letters(text)
             total += size
-            if element.named:
+            if element.named and (not element.named.form or element.in_prose):
                 element.named.size += size
     # outer elements come before those inside them
     for aside in reversed(asides):
@@ -214,17 +247,23 @@ def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFr
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(read_page(page.as_py() or "")[1]) for page in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
-                                             ["host", "page", "subtrees"])
+            found = [read_page(page.as_py() or "")[1:] for page in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([content for _, content in found], pa.int64()),
+                 pa.array([sorted(subtrees) for subtrees, _ in found], pa.list_(pa.int64()))], ["host", "page", "content", "subtrees"])
 
     read = Stager(pages.sparkSession, "page-text").stage(
-        rows.filter("host IS NOT NULL").select("host", "page", "html").mapInArrow(hashed, "host string, page long, subtrees array<long>"),
+        rows.filter("host IS NOT NULL").select("host", "page", "html").mapInArrow(
+            hashed, "host string, page long, content long, subtrees array<long>"),
         "subtrees", pinned=True)
-    # one number stands for a host's subtree, which keeps the rows of the join short
-    held = read.select("host", "page", F.explode("subtrees").alias("subtree")).withColumn("key", F.xxhash64("host", "subtree"))
-    known = read.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= template_pages)
-    repeated = held.groupBy("key", "host").agg(F.count(F.lit(1)).alias("found")).filter(F.col("found") >= template_pages)
+
+    def held_by(rows: DataFrame) -> DataFrame:
+        # one number stands for a host's subtree, which keeps the rows of the join short
+        return rows.select("host", "page", F.explode("subtrees").alias("subtree")).withColumn("key", F.xxhash64("host", "subtree"))
+
+    held, different = held_by(read), read.dropDuplicates(["host", "content"])
+    known = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= template_pages)
+    repeated = held_by(different).groupBy("key", "host").agg(F.count(F.lit(1)).alias("found")).filter(F.col("found") >= template_pages)
     templates = Stager(pages.sparkSession, "page-text").stage(
         repeated.join(known, "host").filter(F.col("found") >= F.sqrt("pages")).select("key", "found"), "templates", pinned=True)
     matched = grid_join(held.select("key", "page", "subtree"), templates.select("key"), "key",
