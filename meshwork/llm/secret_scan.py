@@ -225,7 +225,9 @@ def masked_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     Overlapping secrets get one mask. Documents without secrets, null texts included, stay as
     they are.
     """
-    scanned = Stager(docs.sparkSession, "secrets").stage(with_findings(docs), "findings", pinned=True)
+    # numbered names can't clash with those used here
+    places = ["text" if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]
+    scanned = Stager(docs.sparkSession, "secrets").stage(with_findings(docs.toDF(*places)), "findings", pinned=True)
     spans = all_spans(discovery_cutoff(scanned))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     cut = F.aggregate("_spans", start, lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
@@ -234,7 +236,7 @@ def masked_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))).otherwise(F.lit(""))).alias("out"))))
     rest = F.concat(F.col("_cut.out"), F.expr("substring(text, _cut.at + 1)"))
     return (scanned.withColumn("_spans", spans).withColumn("_cut", F.when(F.size("_spans") > 0, cut))
-            .withColumn("text", F.when(F.col("_cut").isNotNull(), rest).otherwise(F.col("text"))).select(*docs.columns))
+            .withColumn("text", F.when(F.col("_cut").isNotNull(), rest).otherwise(F.col("text"))).select(*places).toDF(*docs.columns))
 
 
 def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
