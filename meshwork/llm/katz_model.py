@@ -277,22 +277,26 @@ def text_scores(docs: DataFrame) -> DataFrame:
         "kind string, key long, doc long, times long, tokens long, amount double, base double, "
         + ", ".join(f"{n} long" for n in _LEVELS)), "found", pinned=True)
 
-    contexts = stager.stage(found.filter("kind = 'context'").groupBy("key").agg(
-        *[F.sum(c).alias(c) for c in ("times", "amount", *_LEVELS)]), "contexts", pinned=True)
-    sizes = contexts.agg(*[F.coalesce(F.sum(n), F.lit(0)) for n in _LEVELS]).first()
-    pair_discounts = discounts(dict(enumerate(sizes, 1))).tolist()
-    starts = contexts.filter(F.col("key") == int(START)).select("times").first()
+    contexts, unseen = found.filter("kind = 'context'"), found.filter("kind = 'unseen'").select("key", "doc", F.col("times").alias("_times"))
+    # each pair is in one partition, so its counts can be summed before the contexts are put together
+    sizes = contexts.agg(F.coalesce(F.sum(F.when(F.col("key") == int(START), F.col("times"))), F.lit(0)).alias("starts"),
+                         *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in _LEVELS]).first()
+    pair_discounts = discounts({r: sizes[n] for r, n in enumerate(_LEVELS, 1)}).tolist()
+    lost = sum((F.col(n) * (r * (1 - pair_discounts[r])) for r, n in enumerate(_LEVELS, 1)), F.lit(0.0))
     # the context's own token has already divided by the context's count
-    lost = sum((F.col(n) * (r * (1 - pair_discounts[r])) for r, n in enumerate(_LEVELS, 1)), F.lit(1.0))
-    weights = contexts.select("key", F.log10(lost / (1 - F.col("amount"))).alias("weight"))
-    backoff = (found.filter("kind = 'unseen'").select("key", "doc", F.col("times").alias("_times")).join(weights, "key")
+    weights = (contexts.select("key", "amount", lost.alias("lost")).groupBy("key")
+               .agg(F.log10((F.sum("lost") + 1) / (1 - F.sum("amount"))).alias("weight")))
+    # contexts too frequent for one task, no more than partitions, are sent to the pairs instead
+    hot = F.col("key").isin([int(START), *(int(np.uint64(word).view(np.int64)) for word in frequent)])
+    backoff = (unseen.filter(~hot).join(weights.filter(~hot), "key")
+               .unionByName(unseen.filter(hot).join(F.broadcast(weights.filter(hot)), "key"))
                .select("doc", (F.col("_times") * F.col("weight")).alias("amount")))
     small_counts = sum((F.col(n) * math.log10(pair_discounts[r]) for r, n in enumerate(_LEVELS, 1)), F.lit(0.0))
     sums = (found.filter("kind = 'doc'").select("doc", "tokens", "times", "base", (F.col("amount") + small_counts).alias("amount"))
             .unionByName(backoff, allowMissingColumns=True).groupBy("doc")
             .agg(*[F.sum(c).alias(c) for c in ("tokens", "times", "base", "amount")]))
     copies = rows.groupBy("doc_id", "held_out", "doc").agg(F.count(F.lit(1)).alias("copies"))
-    start = math.log10(starts["times"] + 1) if starts else 0.0
+    start = math.log10(sizes["starts"] + 1)
     return (copies.join(sums, "doc").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
             .select("doc_id", "held_out", (F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"),
                     (F.col("times") / F.col("copies")).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
