@@ -8,7 +8,7 @@ from collections import defaultdict, deque
 import pytest
 
 from helpers import rows
-from meshwork.operators import density, paths, reach
+from meshwork.operators import bridges, density, paths, reach
 from meshwork.operators.forest import joining_links
 from meshwork.plans import network_jobs as nj
 
@@ -180,3 +180,19 @@ def test_empty_follow_log_gives_empty_structure(spark):
     assert density.triangle_counts(none).count() == density.core_numbers(none).count() == 0
     assert paths.strong_components(none.toDF("src", "dst", "p"), ids).count() == 0
     assert paths.hops_from(none.toDF("src", "dst", "p"), ids).count() == 0
+
+
+def test_critical_links_equal_removing_each_link(spark, follows):
+    out = neighbours(follows)
+    expected = set()
+    for a, b in {(min(p), max(p)) for p in follows if p[0] != p[1]}:
+        out[a].discard(b)
+        out[b].discard(a)
+        side = reached(out, a)
+        if b not in side:
+            expected.add((a, b, min(len(side), len(reached(out, b)))))
+        out[a].add(b)
+        out[b].add(a)
+    links = arcs(spark, follows).toDF("a", "b")
+    assert sorted(map(tuple, bridges.critical_links(links).collect())) == sorted(expected) and expected
+    assert bridges.critical_links(links.limit(0)).count() == 0
