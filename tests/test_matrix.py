@@ -134,3 +134,17 @@ def test_product_size_estimate_is_within_five_percent(spark, data_root):
     folder = f"{data_root}/sf0.001"
     exact = matrix_jobs.stored_product(spark, folder).count()
     assert abs(matrix_jobs.estimated_product_cells(spark, folder).first()["cells"] - exact) <= 0.05 * exact
+
+
+def test_product_without_given_cells_moves_lists_instead_of_terms(spark):
+    m = matrix(spark, "0,0,2 0,1,3 0,1,1 1,1,-1 2,0,5 2,7,1")
+    n = matrix(spark, "0,0,1 0,1,2 0,2,-2 1,1,-1 1,2,1 9,0,1")
+    without = spark.createDataFrame([(0, 1), (5, 5)], "i bigint, j bigint")
+    expected = rows(mx.matmul(m, n).join(without, ["i", "j"], "left_anti"))
+    for rows_per_task in (2, 1000):
+        product = mx.matmul(m, n, rows_per_task, without=without)
+        assert rows(product) == expected and (0, 2, 0.0) in expected
+        # the only exchange above the lists deals them by row: the terms made from them stay where they are
+        plan = product._jdf.queryExecution().sparkPlan().toString()
+        executed = product._jdf.queryExecution().executedPlan().toString()
+        assert "Generate posexplode" in plan and "Exchange" not in executed[:executed.index("Generate posexplode")]
