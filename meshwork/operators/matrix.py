@@ -46,15 +46,18 @@ def _joined_terms(m: DataFrame, n: DataFrame, rows_per_task: int) -> DataFrame:
     left_counts = left.groupBy("_x").agg(F.count(F.lit(1)).alias("n"))
     right_counts = right.groupBy("_x").agg(F.count(F.lit(1)).alias("n"))
     hot = skew.hot_keys_two_sided(left_counts, right_counts, "_x", rows_per_task)
+    terms = total_terms(m, n)
+    tasks = max(int(m.sparkSession.conf.get("spark.sql.shuffle.partitions")), terms // rows_per_task + 1) if terms > rows_per_task else None
     return skew.grid_join(left, right, "_x", hot, "inner",
-                          left_spread=["i", "_mv"], right_spread=["_k", "_nv"])
+                          left_spread=["i", "_mv"], right_spread=["_k", "_nv"], tasks=tasks)
 
 
 def partial_products(m: DataFrame, n: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
     """Every term ``m[i,x] * n[x,j]`` of the product, one row per pair of entries sharing x.
 
     A many-to-many equi-join on the inner index. Inner indices whose pair count exceeds
-    ``rows_per_task`` are spread over several tasks (see ``skew.grid_join``).
+    ``rows_per_task`` are spread over several tasks (see ``skew.grid_join``), and the terms are counted
+    first, so that a task makes about ``rows_per_task`` of them at most, however small the operands.
     """
     t = _joined_terms(m, n, rows_per_task)
     return t.select("i", F.col("_k").alias("j"), (F.col("_mv") * F.col("_nv")).alias("v"))

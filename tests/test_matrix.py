@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from helpers import matrix, rows
 from meshwork.operators import matrix as mx
@@ -148,3 +149,9 @@ def test_product_without_given_cells_moves_lists_instead_of_terms(spark):
         plan = product._jdf.queryExecution().sparkPlan().toString()
         executed = product._jdf.queryExecution().executedPlan().toString()
         assert "Generate posexplode" in plan and "Exchange" not in executed[:executed.index("Generate posexplode")]
+
+
+def test_terms_are_spread_over_tasks_by_their_number(spark):
+    m = spark.range(900).selectExpr("id DIV 90 AS i", "id % 90 AS j", "1.0D AS v")
+    terms = mx.partial_products(m, mx.transpose(m), rows_per_task=500).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in terms) == 9000 and len(terms) > 9 and max(r["count"] for r in terms) < 2000
