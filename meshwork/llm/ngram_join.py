@@ -38,6 +38,8 @@ LEAST_SHINGLES = 9
 #: Counters of the table that orders the shingles; it is sent to every task, a byte each.
 COUNTERS = 1 << 20
 PARITY_BITS = 1024
+#: Texts whose words are hashed together.
+TEXTS_AT_ONCE = 500
 #: Entries of an index list that is not cut into blocks.
 BLOCK_ENTRIES = 100
 #: Blocks that the positions of an index list are cut into, per nineteenth of a set.
@@ -47,9 +49,10 @@ SETS_PER_TASK = 2000
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text, ascending."""
-    for shingles in shingle_hashes(*word_hashes(column), WORDS):
-        yield distinct(shingles)
+    """The distinct shingles of each text, ascending; few texts are hashed at a time, to save memory."""
+    for start in range(0, len(column), TEXTS_AT_ONCE):
+        for shingles in shingle_hashes(*word_hashes(column.slice(start, TEXTS_AT_ONCE)), WORDS):
+            yield distinct(shingles)
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:

@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meshwork.llm import ngram_join, source_divergence, whitening
@@ -161,3 +163,12 @@ def test_whitening_of_vectors_without_variance_and_huge_entries(spark):
     large = spark.createDataFrame([(i, [(-1.0) ** i * 500_000, float(i)]) for i in range(9)], "vec_id long, embedding array<double>")
     got = whitening.whitened_vectors(large).filter("component = 1").toPandas()
     assert got.identity_error.max() < 1e-6 and abs(np.var(got.whitened) - 1) < 1e-9
+
+
+def test_shingle_sets_take_little_memory_beside_the_texts():
+    texts = pa.array([f"w{k} " * 300 + "end" for k in range(6000)])
+    tracemalloc.start()
+    sizes = [len(shingles) for shingles in ngram_join._sets(texts)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [2] * 6000 and peak < texts.nbytes * 3
