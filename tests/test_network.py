@@ -148,6 +148,19 @@ def test_triangles_and_core_numbers_equal_brute_force(spark, follows):
     assert rows(density.core_numbers(links(spark, follows))) == sorted(cores.items())
 
 
+def test_long_chains_need_few_rounds_for_their_core_numbers(spark):
+    chain = [(k, k + 1) for k in range(300)]
+    tree = [(1000 + k, 1000 + k // 2) for k in range(2, 64)] + [(1063, 1100), *[(k, k + 1) for k in range(1100, 1160)]]
+    ring = [(2000 + k, 2000 + (k + 1) % 50) for k in range(50)] + [(2000, 2100), *[(k, k + 1) for k in range(2100, 2150)]]
+    between = [*itertools.combinations(range(3000, 3004), 2), *itertools.combinations(range(3100, 3104), 2),
+               (3000, 3200), *[(k, k + 1) for k in range(3200, 3240)], (3240, 3100)]
+    pairs, rounds = chain + tree + ring + between, []
+    expected = {v: 1 for p in pairs for v in p}
+    expected |= {v: 2 for v in [*range(2000, 2050), *range(3200, 3241)]} | {v: 3 for v in [*range(3000, 3004), *range(3100, 3104)]}
+    assert rows(density.core_numbers(links(spark, pairs), rounds_run=rounds)) == sorted(expected.items())
+    assert rounds[0] <= 10
+
+
 def test_sides_differ_along_links_unless_a_cycle_is_odd(spark, follows):
     follows = [p for p in follows if max(p) < 40 or min(p) >= 900] + [(3000 + i, 3000 + (i + 1) % 6) for i in range(6)]
     out, expected = neighbours(follows), []
