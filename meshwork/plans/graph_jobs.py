@@ -259,9 +259,9 @@ def resumable_five_round_report(spark: SparkSession, lines: DataFrame, staging:
     if labels is None:
         labels = spark.read.parquet(run_stage(spark, g.initial_round_labels(vertices), staging, "labels-r000"))
     stager = Stager(spark, "arcs")
-    arcs_t, hot = g.propagation_arcs(arcs, stager)
+    arcs_t, of_hubs = g.propagation_arcs(arcs, stager)
     for r in range(start + 1, rounds + 1):
-        nxt = g.propagation_round(arcs_t, hot, labels)
+        nxt = g.propagation_round(arcs_t, of_hubs, labels)
         labels = spark.read.parquet(run_stage(spark, nxt, staging, f"labels-r{r:03d}"))
     sizes = g.component_sizes(labels.select("id", "component"))
     written = written_once(spark, lambda folder: sinks.write_component_sizes(sizes, folder), out_path, staging)
