@@ -101,6 +101,25 @@ def test_links_left_fall_by_half_in_each_round(spark):
     assert found.count() == 200 and all(after <= before / 2 for before, after in itertools.pairwise(left))
 
 
+def test_links_between_connected_vertices_join_no_round(spark):
+    rng = random.Random(5)
+    dense = [(rng.randrange(60), rng.randrange(60), place) for place in range(1500)]
+    links, left = spark.createDataFrame(dense, "a bigint, b bigint, position int"), []
+    found = joining_links(links, rounds=left, at_once=100)
+    root, expected = list(range(60)), []
+    for a, b, place in dense:
+        if root[a] != root[b]:
+            expected.append((place,))
+            root = [root[b] if r == root[a] else r for r in root]
+    assert rows(found) == expected == rows(joining_links(links))
+    assert max(left) < len({frozenset(link[:2]) for link in dense}) / 3
+
+
+def test_merge_history_does_not_search_the_log_again(spark, follows):
+    history = nj.merge_history(spark.createDataFrame(events(follows), EVENTS))
+    assert "Join" not in history._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_moved_users_follow_from_the_merge_history(spark, follows):
     made = events(follows)
     early, late = FIRST + dt.timedelta(days=20), FIRST + dt.timedelta(days=40)
