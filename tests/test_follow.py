@@ -57,6 +57,19 @@ def test_daily_growth_matches_replay(spark):
         assert got == expected
 
 
+def test_daily_growth_only_layers_pairs_that_joined_users(spark, monkeypatch):
+    rows = _events(4, n_users=20, n=150, days=1)
+    linked, components = [], fj.g.connected_components
+
+    def counted(links, vertices):
+        linked.append(links.count())
+        return components(links, vertices)
+
+    monkeypatch.setattr(fj.g, "connected_components", counted)
+    got = [tuple(r) for r in fj.daily_growth(spark.createDataFrame(rows, ARC_SCHEMA), window_days=1).orderBy("day").collect()]
+    assert got == _replay(rows) and sum(linked) < 20
+
+
 def test_pagerank_matches_exact_solution(spark):
     rnd = random.Random(11)
     pairs = sorted({(rnd.randrange(30), rnd.randrange(30)) for _ in range(90)})
